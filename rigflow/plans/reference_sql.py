@@ -361,3 +361,91 @@ points AS (
 )
 SELECT paper_dir, fig_dir, dataset, CAST(point AS INTEGER) AS point, data[point + 1]."value"[1] AS x, data[point + 1]."value"[2] AS y
 FROM points"""
+
+_HEADERS = [
+    ("time", "time"),
+    ("V", "V (V)"),
+    ("I", "I (A)"),
+    ("T_0", "T0cal (C)"),
+    ("T_1", "T1cal (C)"),
+    ("T_2", "T2cal (C)"),
+    ("T_3", "T3cal (C)"),
+    ("T_4", "T4cal (C)"),
+    ("T_5", "T5cal (C)"),
+    ("T_w1", "Tw1cal (C)"),
+    ("T_w2", "Tw2cal (C)"),
+    ("T_w3", "Tw3cal (C)"),
+    ("P", "Pcal (psi)"),
+]
+
+
+def _field(col: str, header: str, kind: str) -> str:
+    value = f"trim(CASE WHEN list_position(header, '{header}') > 0 THEN fields[list_position(header, '{header}')] END)"
+    if kind == "TIMESTAMP":
+        return f'TRY_CAST({value} AS TIMESTAMP) AS "{col}"'
+    return f'CASE WHEN isnan(TRY_CAST({value} AS DOUBLE)) THEN NULL ELSE TRY_CAST({value} AS DOUBLE) END AS "{col}"'
+
+
+_PARSED_FIELDS = ",\n    ".join(_field(c, h, "TIMESTAMP" if c == "time" else "DOUBLE") for c, h in _HEADERS)
+
+PARSED_LOGS_CTE = f"""
+files AS (SELECT DISTINCT file_path, content FROM log_files),
+split_files AS (
+  SELECT file_path, string_split(replace(content, chr(13) || chr(10), chr(10)), chr(10)) AS ls FROM files
+),
+trimmed AS (
+  SELECT file_path, CASE WHEN ls[len(ls)] = '' THEN list_slice(ls, 1, len(ls) - 1) ELSE ls END AS ls FROM split_files
+),
+file_lines AS (
+  SELECT file_path, string_split(ls[1], ',') AS header, unnest(list_slice(ls, 2, len(ls))) AS line,
+    unnest(range(1, len(ls))) AS line_no
+  FROM trimmed
+),
+typed AS (
+  SELECT file_path, CAST(line_no AS INTEGER) AS line_no, {_PARSED_FIELDS}
+  FROM (SELECT *, string_split(line, ',') AS fields FROM file_lines)
+),
+parsed AS (
+  SELECT * FROM typed WHERE "time" IS NOT NULL AND NOT ({_ALL_NULL})
+)"""
+
+_MEASURE_LIST = ", ".join(f'"{m}"' for m in _MEASURES)
+SCAN_SENSOR_LOGS = f'WITH {PARSED_LOGS_CTE}\nSELECT file_path, line_no, "time", {_MEASURE_LIST} FROM parsed'
+
+_RUN_PATH = r"^curves/trial-(\d+)/(\d{4}-\d{2}-\d{2})/(\d{4}-\d{2}-\d{2})T(\d{2})-(\d{2})-(\d{2})\.csv$"
+RUNS_TABLE = f"""WITH {PARSED_LOGS_CTE},
+keyed AS (
+  SELECT p.*, TRY_CAST(regexp_extract(file_path, '{_RUN_PATH}', 1) AS BIGINT) AS trial_id,
+    TRY_CAST(regexp_extract(file_path, '{_RUN_PATH}', 3) || ' ' || regexp_extract(file_path, '{_RUN_PATH}', 4) || ':'
+      || regexp_extract(file_path, '{_RUN_PATH}', 5) || ':' || regexp_extract(file_path, '{_RUN_PATH}', 6) AS TIMESTAMP) AS run
+  FROM parsed p WHERE regexp_matches(file_path, '{_RUN_PATH}')
+)
+SELECT trial_id, run, line_no, "time", {_MEASURE_LIST}
+FROM keyed
+WHERE trial_id IN (SELECT trial_id FROM trials)
+QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY line_no DESC) <= 9"""
+
+STEP_RESPONSE = f"""WITH {PARSED_LOGS_CTE},
+steps AS (SELECT * FROM parsed WHERE starts_with(file_path, 'benchmarks/')),
+levels AS (
+  SELECT file_path,
+    avg(CASE WHEN rn_first <= 10 THEN "T_0" END) AS start_level,
+    avg(CASE WHEN rn_last <= 10 THEN "T_0" END) AS end_level
+  FROM (
+    SELECT file_path, "T_0",
+      row_number() OVER (PARTITION BY file_path ORDER BY line_no) AS rn_first,
+      row_number() OVER (PARTITION BY file_path ORDER BY line_no DESC) AS rn_last
+    FROM steps
+  ) GROUP BY file_path
+),
+normalized AS (
+  SELECT s.*, CASE WHEN l.end_level <> l.start_level THEN ("T_0" - l.start_level) / (l.end_level - l.start_level) END AS norm
+  FROM steps s JOIN levels l USING (file_path)
+),
+chosen AS (
+  SELECT file_path, coalesce(min(line_no) FILTER (WHERE norm > 0.9), min(line_no)) AS line_no,
+    min(line_no) FILTER (WHERE norm > 0.9) IS NOT NULL AS crossed
+  FROM normalized GROUP BY file_path
+)
+SELECT n.file_path, n."time", n."T_0", n."T_1", n."T_2", n."T_3", n."T_4", n."T_5", c.crossed
+FROM normalized n JOIN chosen c ON n.file_path = c.file_path AND n.line_no = c.line_no"""

@@ -56,22 +56,24 @@ def parse_logs(files: DataFrame, headers: dict[str, str] = LOG_HEADERS, keep: li
         F.slice(F.col("__lines"), 2, F.greatest(F.size("__lines") - 1, F.lit(0))).alias("__data"),
         *[p.alias(f"__pos_{c}") for c, p in positions.items()],
     )
-    exploded = staged.select(
-        *keep, *[f"__pos_{c}" for c in headers.values()], F.posexplode("__data").alias("__i", "__line")
-    )
-    fields = F.split(F.col("__line"), ",", -1)
+    # Lines are split into fields and typed inside the file's own row (two
+    # array transforms), then exploded: the generator emits typed columns, so
+    # no later filter or projection re-splits a line.
+    split_lines = F.transform(F.col("__data"), lambda line: F.split(line, ",", -1))
 
-    def field(c: str) -> Column:
+    def field(fields, c: str) -> Column:
         pos = F.col(f"__pos_{c}")
         return F.when(pos > 0, F.try_element_at(fields, pos))
 
-    typed = exploded.select(
-        *keep,
-        (F.col("__i") + 1).cast("int").alias("line_no"),
-        F.trim(field("time")).try_cast("timestamp_ntz").alias("time"),
-        *[F.trim(field(m)).try_cast("double").alias(m) for m in MEASURES],
-    )
-    return nan_to_null(typed).filter(~is_empty_record())
+    def typed(fields, i):
+        return F.struct(
+            (i + 1).cast("int").alias("line_no"),
+            F.trim(field(fields, "time")).try_cast("timestamp_ntz").alias("time"),
+            *[F.trim(field(fields, m)).try_cast("double").alias(m) for m in MEASURES],
+        )
+
+    records = staged.select(*keep, F.inline(F.transform(split_lines, typed)))
+    return nan_to_null(records).filter(~is_empty_record())
 
 
 def run_keys(files: DataFrame) -> DataFrame:
