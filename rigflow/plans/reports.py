@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rigflow.operators import reports as ops
-from rigflow.plans.rig import boiling_curve
+from rigflow.plans import rig
+from rigflow.session import materialize
 from rigflow.sources.sinks import results_export as export_rows
 
 
+def boiling_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The results table, written once to the checkpoint folder: each report reads it several times."""
+    return materialize(rig.boiling_curve(spark, base_dir))
+
+
 def fit_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.fit_metrics(boiling_curve(spark, base_dir))
 

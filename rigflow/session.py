@@ -98,3 +98,15 @@ def ship_code() -> None:
 
         cloudpickle.register_pickle_by_value(sys.modules["rigflow"])
         _SHIPPED = True
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Later steps that use the rows several times read them back instead of
+    recomputing their lineage, and a lost executor costs a re-read rather than
+    a recomputation.  Use it for small, reused intermediates such as the
+    one-row-per-run results.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
