@@ -6,7 +6,14 @@ independent statements of the results that the Spark jobs must reproduce.
 """
 
 _MEASURES = ["V", "I", "T_0", "T_1", "T_2", "T_3", "T_4", "T_5", "T_w1", "T_w2", "T_w3", "P"]
-_NAN_TO_NULL = ",\n    ".join(f'CASE WHEN isnan("{m}") THEN NULL ELSE "{m}" END AS "{m}"' for m in _MEASURES)
+
+
+def _is_nan(x: str) -> str:
+    """NaN test that also holds where DuckDB's isnan misses a NaN read from Parquet."""
+    return f"(isnan({x}) OR CAST({x} AS VARCHAR) IN ('nan', '-nan'))"
+
+
+_NAN_TO_NULL = ",\n    ".join(f'CASE WHEN {_is_nan(chr(34) + m + chr(34))} THEN NULL ELSE "{m}" END AS "{m}"' for m in _MEASURES)
 _ALL_NULL = " AND ".join(f'"{m}" IS NULL' for m in _MEASURES)
 _COLS = 'run_id, trial_id, run_start, line_no, "time", ' + ", ".join(f'"{m}"' for m in _MEASURES) + ", ingested_at"
 
@@ -257,7 +264,7 @@ UNION ALL
     )
 )
 
-_RAW_ALL_MISSING = " AND ".join(f'("{m}" IS NULL OR isnan("{m}"))' for m in _MEASURES)
+_RAW_ALL_MISSING = " AND ".join(f'("{m}" IS NULL OR {_is_nan(chr(34) + m + chr(34))})' for m in _MEASURES)
 INGEST_QUALITY_REPORT = f"""WITH collapsed AS (
   SELECT {_COLS}, count(*) AS copies FROM readings GROUP BY ALL
 ),
@@ -383,7 +390,7 @@ def _field(col: str, header: str, kind: str) -> str:
     value = f"trim(CASE WHEN list_position(header, '{header}') > 0 THEN fields[list_position(header, '{header}')] END)"
     if kind == "TIMESTAMP":
         return f'TRY_CAST({value} AS TIMESTAMP) AS "{col}"'
-    return f'CASE WHEN isnan(TRY_CAST({value} AS DOUBLE)) THEN NULL ELSE TRY_CAST({value} AS DOUBLE) END AS "{col}"'
+    return f'CASE WHEN {_is_nan(f"TRY_CAST({value} AS DOUBLE)")} THEN NULL ELSE TRY_CAST({value} AS DOUBLE) END AS "{col}"'
 
 
 _PARSED_FIELDS = ",\n    ".join(_field(c, h, "TIMESTAMP" if c == "time" else "DOUBLE") for c, h in _HEADERS)
