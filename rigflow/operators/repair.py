@@ -44,10 +44,14 @@ def repair_forward_fill(
     )
 
 
-def repair_counts(repaired: DataFrame, original: DataFrame, rules: list[tuple[str, float, float]] = RANGE_RULES) -> DataFrame:
-    """How many values of each checked column the repair replaced, as one row per column."""
-    counts = original.agg(
-        *[F.count_if(~in_range(lo, hi)(F.col(c))).alias(c) for c, lo, hi in rules]
+def repair_report(records: DataFrame, scope: list[str] = ["trial_id"], rules: list[tuple[str, float, float]] = RANGE_RULES) -> DataFrame:
+    """Per checked column: values that needed repair, and how many of them stayed missing after it."""
+    repaired = repair_forward_fill(records, scope, rules)
+    needed = records.select("run_id", "line_no", *[(~in_range(lo, hi)(F.col(c))).alias(f"{c}__bad") for c, lo, hi in rules])
+    joined = repaired.join(needed, ["run_id", "line_no"])
+    counts = joined.agg(
+        *[F.count_if(F.col(f"{c}__bad")).alias(f"{c}__n") for c, _, _ in rules],
+        *[F.count_if(F.col(f"{c}__bad") & F.col(c).isNull()).alias(f"{c}__left") for c, _, _ in rules],
     )
-    stack = ", ".join(f"'{c}', `{c}`" for c, _, _ in rules)
-    return counts.selectExpr(f"stack({len(rules)}, {stack}) as (column, n_repaired)")
+    stack = ", ".join(f"'{c}', `{c}__n`, `{c}__left`" for c, _, _ in rules)
+    return counts.selectExpr(f"stack({len(rules)}, {stack}) as (column, n_repaired, n_unfilled)")

@@ -74,6 +74,9 @@ def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
 def metrics_json(metrics: DataFrame, errors: list[str] = FIT_ERRORS) -> DataFrame:
     """The metrics row rendered as one JSON document; nulls stay, non-finite numbers are written as such."""
     doc = F.to_json(F.struct(*[F.col(e) for e in errors], F.col("fit_failure_rate")), {"ignoreNullFields": "false"})
+    # Every value is a number, so quoted non-finite tokens are unquoted to the
+    # JSON extension spelling (Infinity, -Infinity, NaN).
+    doc = F.regexp_replace(doc, r'"(-?Infinity|NaN)"', "$1")
     return metrics.select(doc.alias("json"))
 
 
