@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     root = folder.rstrip("/")
-    df = spark.read.option("wholetext", True).option("recursiveFileLookup", True).option("pathGlobFilter", pattern).text(root)
+    df = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", pattern).text(root, wholetext=True)
     path = F.col("_metadata.file_path")
     # Paths come back as URIs; keep the part after the folder.
     relative = F.regexp_extract(path, r"^.*?" + _escape(root.lstrip("/")) + r"/(.*)$", 1)

@@ -143,3 +143,40 @@ def test_stage_csv_round_trip_is_exact(spark, tmp_dir):
     write_stage_csv(df, f"{tmp_dir}/runs")
     back = read_stage_csv(spark, f"{tmp_dir}/runs", RUNS_TABLE_COLUMNS)
     assert sorted(map(tuple, back.collect()), key=lambda r: r[2]) == sorted(map(tuple, df.collect()), key=lambda r: r[2])
+
+
+def test_log_and_literature_folders_read_like_tables(spark, sf_small, tmp_dir):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from rigflow.sources.folders import literature_folder, log_folder
+
+    logs = pq.read_table(os.path.join(sf_small, "log_files.parquet")).to_pylist()
+    for row in logs:
+        path = os.path.join(tmp_dir, "landing", row["file_path"])
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write(row["content"])
+    got = {(r["file_path"], r["content"]) for r in log_folder(spark, os.path.join(tmp_dir, "landing")).collect()}
+    assert got == {(r["file_path"], r["content"]) for r in logs}
+
+    papers = pq.read_table(os.path.join(sf_small, "papers.parquet")).to_pylist()
+    figures = pq.read_table(os.path.join(sf_small, "figures.parquet")).to_pylist()
+    root = os.path.join(tmp_dir, "literature")
+    for p in papers:
+        os.makedirs(os.path.join(root, p["paper_dir"]), exist_ok=True)
+        with open(os.path.join(root, p["paper_dir"], "paper.toml"), "w", encoding="utf-8", newline="") as fh:
+            fh.write(p["meta_toml"])
+    for f in figures:
+        folder = os.path.join(root, f["paper_dir"], f["fig_dir"])
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, "fig.toml"), "w", encoding="utf-8", newline="") as fh:
+            fh.write(f["meta_toml"])
+        with open(os.path.join(folder, "wpd_project.json"), "w", encoding="utf-8", newline="") as fh:
+            fh.write(f["project_json"])
+    p_df, f_df = literature_folder(spark, root)
+    assert {tuple(r) for r in p_df.collect()} == {(p["paper_dir"], p["meta_toml"]) for p in papers}
+    assert {tuple(r) for r in f_df.select("paper_dir", "fig_dir", "meta_toml", "project_json").collect()} == {
+        (f["paper_dir"], f["fig_dir"], f["meta_toml"], f["project_json"]) for f in figures
+    }
