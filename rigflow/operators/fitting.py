@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from rigflow.functions.rodmodel import fit_rod_model, model_column
 from rigflow.functions.stats import two_sided_t
-from rigflow.operators.dimension import sensor_geometry
 from rigflow.session import ship_code
 from rigflow.spec import FIT, RIG_MODEL, ROD_SENSORS, RodModel
 
@@ -196,15 +195,3 @@ def profile_points(runs: DataFrame, x_max: float = 0.120, step: float = 0.001, m
         "T", model_column(F.col("x_m"), F.col("T_s"), F.col("q_s"), F.col("h_a"), F.col("k_fit"), model)
     ).drop("__i")
 
-
-__all__ = [
-    "FIT_COLUMNS",
-    "confidence_t",
-    "fit_per_record",
-    "fit_per_run",
-    "fit_residuals",
-    "profile_points",
-    "run_fit_inputs",
-    "sensor_geometry",
-    "unpivot_sensors",
-]

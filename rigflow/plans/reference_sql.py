@@ -456,3 +456,31 @@ chosen AS (
 )
 SELECT n.file_path, n."time", n."T_0", n."T_1", n."T_2", n."T_3", n."T_4", n."T_5", c.crossed
 FROM normalized n JOIN chosen c ON n.file_path = c.file_path AND n.line_no = c.line_no"""
+
+_DECLARED = [
+    ("run_id", "bigint", "BIGINT", True),
+    ("trial_id", "bigint", "BIGINT", True),
+    ("run_start", "timestamp_ntz", "TIMESTAMP", True),
+    ("line_no", "int", "INTEGER", True),
+    ("time", "timestamp_ntz", "TIMESTAMP", False),
+    *[(m, "double", "DOUBLE", False) for m in _MEASURES],
+    ("ingested_at", "timestamp_ntz", "TIMESTAMP", True),
+]
+
+
+def _missing(c: str, duck_type: str) -> str:
+    return f'"{c}" IS NULL' + (f' OR {_is_nan(chr(34) + c + chr(34))}' if duck_type == "DOUBLE" else "")
+
+
+VALIDATE_TABLE = (
+    f"""WITH collapsed AS (SELECT {_COLS}, count(*) AS copies FROM readings GROUP BY ALL),
+dups AS (SELECT coalesce(sum(copies - 1), 0)::BIGINT AS n_dup_rows FROM collapsed)
+"""
+    + "\nUNION ALL\n".join(
+        f"""SELECT '{c}' AS "column", '{t}' AS declared_type,
+  (SELECT typeof("{c}") FROM readings LIMIT 1) = '{d}' AS type_ok, {str(r).lower()} AS required,
+  (SELECT coalesce(sum(copies) FILTER (WHERE {_missing(c, d)}), 0) FROM collapsed)::BIGINT AS n_null,
+  (SELECT n_dup_rows FROM dups) AS n_dup_rows"""
+        for c, t, d, r in _DECLARED
+    )
+)

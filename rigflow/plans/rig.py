@@ -21,7 +21,7 @@ from rigflow.operators.dimension import (
 from rigflow.operators.fitting import FIT_COLUMNS, fit_per_run as fit_runs, unpivot_sensors as observations
 from rigflow.operators.properties import add_blended_water_temperature, add_conductivity, add_record_properties
 from rigflow.operators.repair import repair_forward_fill as forward_fill
-from rigflow.operators.uncertainty import ERR_COLUMNS, confidence_interval as sensor_ci
+from rigflow.operators.uncertainty import confidence_interval as sensor_ci
 from rigflow.session import read_table
 from rigflow.spec import MEASURES, RESULT_COLUMNS, ROD_TEMPERATURES, WATER_SENSORS
 from rigflow.functions.thermo import KELVIN_OFFSET, row_mean, saturation_temperature_c
@@ -277,7 +277,3 @@ def attach_fit_to_records(spark: SparkSession, base_dir: str) -> DataFrame:
     fits = fit_runs(run_summary(recs), geometry(spark, base_dir))
     return recs.select("run_id", "line_no").join(fits, "run_id", "left").select("run_id", "line_no", *FIT_COLUMNS)
 
-
-__all__ = [name for name in dir() if not name.startswith("_")] + [
-    "ERR_COLUMNS",
-]

@@ -33,6 +33,7 @@ CASES = [
     (rig.confidence_interval, sql.CONFIDENCE_INTERVAL),
     (rig.confidence_interval_parity, sql.CONFIDENCE_INTERVAL_PARITY),
     (rig.unpivot_sensors, sql.UNPIVOT_SENSORS),
+    (quality.validate_table, sql.VALIDATE_TABLE),
     (quality.validate_ranges, sql.VALIDATE_RANGES),
     (quality.range_violation_report, sql.RANGE_VIOLATION_REPORT),
     (quality.validate_trial_keys, sql.VALIDATE_TRIAL_KEYS),
