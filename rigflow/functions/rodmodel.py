@@ -114,6 +114,9 @@ def fit_rod_model(
     y = np.asarray(y, dtype=float)
     w = np.asarray(w, dtype=float)
     k = np.asarray(k, dtype=float)
+    if x.shape[0] == 0:
+        names = ["T_s", "q_s", "h_a"] + (["T_s_err", "q_s_err", "h_a_err"] if t_value is not None else [])
+        return {n: np.empty(0) for n in names}
     present = np.isfinite(x) & np.isfinite(y) & np.isfinite(w) & (w > 0)
     x0 = np.where(present, x, 0.0)
     y0 = np.where(present, y, 0.0)

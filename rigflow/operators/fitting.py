@@ -52,14 +52,15 @@ def _wide_geometry(geometry: DataFrame) -> DataFrame:
     )
 
 
-def run_fit_inputs(summary: DataFrame, geometry: DataFrame) -> DataFrame:
+def run_fit_inputs(summary: DataFrame, geometry: DataFrame, keep_all: bool = False) -> DataFrame:
     """One row per run with observations: ``k_fit`` and per sensor position, mean and weight.
 
     ``summary`` is ``run_summary`` of the repaired tail records (run means
     ``T_1`` ... ``T_5``, reading counts ``n_1`` ... ``n_5`` and ``k_fit``).
-    Runs of trials without geometry, or without any usable reading, give no row.
+    Runs of trials without geometry, or without any usable reading, give no
+    row, unless ``keep_all`` keeps them with no weights (their fit is null).
     """
-    joined = summary.join((_wide_geometry(geometry)), "trial_id")
+    joined = summary.join(_wide_geometry(geometry), "trial_id", "left" if keep_all else "inner")
     cols = {f"y_{i + 1}": F.col(s) for i, s in enumerate(ROD_SENSORS)}
     cols.update(
         {
@@ -70,6 +71,8 @@ def run_fit_inputs(summary: DataFrame, geometry: DataFrame) -> DataFrame:
         }
     )
     joined = joined.withColumns(cols)
+    if keep_all:
+        return joined
     has_obs = F.lit(False)
     for i in range(1, N + 1):
         has_obs = has_obs | F.col(f"w_{i}").isNotNull()
@@ -111,8 +114,9 @@ def fit_rows(
     """Fit every row of ``inputs`` (columns ``x_i``, ``y_i``, ``w_i``, ``k_fit``) in Arrow batches."""
     ship_code()
     fn, out_names = _fit_batches(key_cols, t_value, model)
+    extra = [] if "k_fit" in key_cols else ["k_fit"]
     narrow = inputs.select(
-        *key_cols, "k_fit", *[f"{p}_{i}" for p in ("x", "y", "w") for i in range(1, N + 1)]
+        *key_cols, *extra, *[f"{p}_{i}" for p in ("x", "y", "w") for i in range(1, N + 1)]
     ).withColumns({f"{p}_{i}": F.col(f"{p}_{i}").cast("double") for p in ("x", "y", "w") for i in range(1, N + 1)})
     key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in narrow.schema.fields if f.name in key_cols)
     schema = key_schema + ", " + ", ".join(f"{n} double" for n in out_names)
@@ -128,6 +132,17 @@ def fit_per_run(summary: DataFrame, geometry: DataFrame, model: RodModel = RIG_M
     return fit_rows(inputs, ["run_id"], confidence_t(), model).select("run_id", *FIT_COLUMNS)
 
 
+def fit_summary(summary: DataFrame, geometry: DataFrame, carry: list[str], model: RodModel = RIG_MODEL) -> DataFrame:
+    """Every run of ``summary`` with its ``carry`` columns and the weighted fit (null where there is nothing to fit).
+
+    One pass: the run rows ride through the Arrow batches of the solver, so
+    the summary is not joined back to the fits.
+    """
+    keep = list(dict.fromkeys([*carry, "k_fit"]))
+    inputs = run_fit_inputs(summary, geometry, keep_all=True)
+    return fit_rows(inputs, keep, confidence_t(), model)
+
+
 def record_fit_inputs(records: DataFrame, geometry: DataFrame, k: float = RIG_MODEL.k_default) -> DataFrame:
     """One fit input row per record with all five rod readings, equal weights and a fixed ``k``."""
     complete = F.lit(True)

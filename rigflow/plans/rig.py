@@ -18,11 +18,11 @@ from rigflow.operators.dimension import (
     sensor_geometry,
     trial_dimension as trials_with_defaults,
 )
-from rigflow.operators.fitting import FIT_COLUMNS, fit_per_run as fit_runs, unpivot_sensors as observations
+from rigflow.operators.fitting import FIT_COLUMNS, fit_per_run as fit_runs, fit_summary, unpivot_sensors as observations
 from rigflow.operators.properties import add_blended_water_temperature, add_conductivity, add_record_properties
 from rigflow.operators.repair import repair_forward_fill as forward_fill
 from rigflow.operators.uncertainty import confidence_interval as sensor_ci
-from rigflow.session import read_table
+from rigflow.session import materialize, read_table
 from rigflow.spec import MEASURES, RESULT_COLUMNS, ROD_TEMPERATURES, WATER_SENSORS
 from rigflow.functions.thermo import KELVIN_OFFSET, row_mean, saturation_temperature_c
 
@@ -92,12 +92,14 @@ def assemble_results(
     mean water temperature.  A run without a usable fit keeps its row with
     the fit columns and superheat null.
     """
-    runs = summary.select(*RUN_COLUMNS)
-    known = with_trial_metadata(runs, trials)
+    # The fitted run rows are used three times below; they are written once to
+    # the checkpoint folder so neither the records pipeline nor the solver runs
+    # again for each use.
+    fitted = materialize(fit_summary(summary, sensor_geometry(trials, rod_sensors, coupons), RUN_COLUMNS))
+    known = with_trial_metadata(fitted, trials)
     ci = sensor_ci(known, rod_sensors, shared_surface_error=shared_surface_error)
-    fits = fit_runs(summary, sensor_geometry(trials, rod_sensors, coupons))
-    trial_water = runs.groupBy("trial_id").agg(F.avg("T_w").alias("__trial_T_w"))
-    out = known.join(ci, "run_id", "left").join(fits, "run_id", "left").join(trial_water, "trial_id", "left")
+    trial_water = fitted.groupBy("trial_id").agg(F.avg("T_w").alias("__trial_T_w"))
+    out = known.join(ci, "run_id", "left").join(trial_water, "trial_id", "left")
     has_fit = F.col("T_s").isNotNull()
     out = out.withColumns(
         {

@@ -9,11 +9,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Row bound under which a dimension-like side is broadcast.  Above it the
-# planner's shuffle join (with adaptive skew handling) is used instead.
-BROADCAST_MAX_ROWS = 200_000
-
-
 def build_session(master: str | None = None, app_name: str = "rigflow", shuffle_partitions: int | None = None) -> SparkSession:
     """Create or reuse a session configured for these jobs.
 
@@ -69,18 +64,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unchanged and joined by shuffle, where adaptive execution can still pick a
-    broadcast from measured sizes.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 _SHIPPED = False
 
 
@@ -100,13 +83,16 @@ def ship_code() -> None:
         _SHIPPED = True
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and continue from it.
 
     Later steps that use the rows several times read them back instead of
-    recomputing their lineage, and a lost executor costs a re-read rather than
-    a recomputation.  Use it for small, reused intermediates such as the
-    one-row-per-run results.
+    recomputing their lineage, and a lost executor costs a re-read rather
+    than a recomputation.  Writing a table computes the rows once (an RDD
+    checkpoint would compute them a second time to save them).  Use it for
+    small, reused intermediates such as the one-row-per-run results.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
