@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigflow.spec import MEASURES, RIG_MODEL, ROD_SENSORS, UNITS
@@ -34,22 +34,54 @@ AGGREGATES = {
 }
 
 
+def describe_struct(c: str) -> Column:
+    """Count, mean, sample deviation, extremes and interpolated quartiles of ``c`` as one struct."""
+    q = F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    return F.struct(
+        F.count(c).alias("count"),
+        F.avg(c).alias("mean"),
+        F.stddev_samp(c).alias("std"),
+        F.min(c).alias("min"),
+        q[0].alias("p25"),
+        q[1].alias("p50"),
+        q[2].alias("p75"),
+        F.max(c).alias("max"),
+    )
+
+
+AGGREGATES["describe"] = describe_struct
+NTH_RANK = "__nth_rank"
+
+
 def aggregate_by_spec(
     records: DataFrame,
     spec: dict[str, str],
     key: str = "run_id",
     carried: list[str] = ["trial_id", "run_start"],
     extra: list[Column] = [],
+    order: str = "line_no",
 ) -> DataFrame:
     """One row per ``key`` with each column aggregated by its declared aggregate name.
 
-    Columns the run shares (``carried``) are taken once per run; ``extra``
-    aggregates ride along in the same pass.  One partial plus one final hash
-    aggregate, so a hot run is pre-aggregated map-side.
+    Names: mean, min, max, sum, size, count, std, var, sem, first, last,
+    describe, and ``nth:<n>`` (the value at 0-based position ``n`` in
+    ``order``, null past the end).  Columns the run shares (``carried``) are
+    taken once per run; ``extra`` aggregates ride along in the same pass.  One
+    partial plus one final hash aggregate, so a hot run is pre-aggregated
+    map-side; only ``nth`` adds a per-run row number first.
     """
     exprs = [F.min(c).alias(c) for c in carried]
     exprs.append(F.count(F.lit(1)).cast("int").alias("n_records"))
-    exprs += [AGGREGATES[agg](c).alias(c) for c, agg in spec.items()]
+    needs_rank = any(agg.startswith("nth:") for agg in spec.values())
+    if needs_rank:
+        w = Window.partitionBy(key).orderBy(order)
+        records = records.withColumn(NTH_RANK, F.row_number().over(w) - 1)
+    for c, agg in spec.items():
+        if agg.startswith("nth:"):
+            n = int(agg.split(":", 1)[1])
+            exprs.append(F.max_by(F.col(c), F.when(F.col(NTH_RANK) == n, F.col(NTH_RANK))).alias(c))
+        else:
+            exprs.append(AGGREGATES[agg](c).alias(c))
     return records.groupBy(key).agg(*exprs, *extra)
 
 
@@ -128,3 +160,13 @@ def split_label(label: Column) -> tuple[Column, Column]:
     name = F.regexp_extract(label, r"^(.*) \((.*)\)$", 1)
     unit = F.regexp_extract(label, r"^(.*) \((.*)\)$", 2)
     return name, unit
+
+
+def first_values(records: DataFrame, columns: list[str], key: str = "run_id", order: str = "line_no") -> DataFrame:
+    """Per group: each column's value at the first record even when null (``<c>_first_row``),
+    and its first non-null value (``<c>_first``)."""
+    exprs = []
+    for c in columns:
+        exprs.append(first_value(c, order).alias(f"{c}_first_row"))
+        exprs.append(first_non_null(c, order).alias(f"{c}_first"))
+    return records.groupBy(key).agg(*exprs)

@@ -64,3 +64,11 @@ def head_per_run(
 def select_by_role(records: DataFrame, role: list[str] = ROD_TEMPERATURES, keys: list[str] = ["run_id", "line_no", "time"]) -> DataFrame:
     """Project records to their keys and the columns of one role."""
     return records.select(*keys, *role)
+
+
+def conform_schema(df: DataFrame, declared: list[tuple[str, str]]) -> DataFrame:
+    """Declared columns in declared order and types; absent ones are added as nulls, extra ones dropped."""
+    present = set(df.columns)
+    return df.select(
+        *[(F.col(c).cast(t) if c in present else F.lit(None).cast(t)).alias(c) for c, t in declared]
+    )

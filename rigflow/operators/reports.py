@@ -66,6 +66,17 @@ def fit_metrics(results: DataFrame, errors: list[str] = FIT_ERRORS) -> DataFrame
     return _one_row_join(wide, rate)
 
 
+def fit_failure_rate(results: DataFrame, error: str = FIT_ERRORS[0]) -> DataFrame:
+    """One row: runs, failed fits (``error`` null, NaN or infinite) and their share (null without runs)."""
+    return results.agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        F.count_if(~is_finite(F.col(error))).alias("n_failed"),
+        F.try_divide(F.count_if(~is_finite(F.col(error))).cast("double"), F.count(F.lit(1)).cast("double")).alias(
+            "fit_failure_rate"
+        ),
+    )
+
+
 def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Put two single-row frames side by side on a constant key."""
     return left.withColumn("__k", F.lit(1)).join(right.withColumn("__k", F.lit(1)), "__k").drop("__k")
@@ -136,6 +147,6 @@ def error_scatter_extents(
         F.col("n").cast("bigint"),
         F.least(F.col("__xmin"), F.lit(x_limits[0])).alias("x_lo"),
         F.greatest(F.col("__xmax"), F.lit(x_limits[1])).alias("x_hi"),
-        F.least(F.col("__ymin"), F.element_at(lo_lim, F.col("error"))).alias("y_lo"),
-        F.greatest(F.col("__ymax"), F.element_at(hi_lim, F.col("error"))).alias("y_hi"),
+        F.least(F.col("__ymin"), F.try_element_at(lo_lim, F.col("error"))).alias("y_lo"),
+        F.greatest(F.col("__ymax"), F.try_element_at(hi_lim, F.col("error"))).alias("y_hi"),
     )

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rigflow.plans.rig import boiling_curve
 from rigflow.session import read_table
-from rigflow.sources.literature import DELTA_T, HEAT_FLUX, digitized_points, literature_table as points_table, sidecar_metadata
+from rigflow.sources.literature import DELTA_T, HEAT_FLUX, digitized_points, is_visible, literature_table as points_table, sidecar_metadata
 
 
 def scan_digitized_points(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,3 +35,20 @@ def boiling_curve_with_literature(spark: SparkSession, base_dir: str) -> DataFra
         F.col(f"`{HEAT_FLUX}`").alias("q"),
     )
     return rig.unionByName(lit)
+
+
+def attach_paper_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every point of a visible figure with its folder keys and its paper and figure attributes."""
+    figures = read_table(spark, base_dir, "figures")
+    visible = figures.filter(is_visible(F.col("fig_dir")) & is_visible(F.col("paper_dir")))
+    meta = sidecar_metadata(read_table(spark, base_dir, "papers"), figures)
+    return digitized_points(visible).join(meta, ["paper_dir", "fig_dir"])
+
+
+def order_curve_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points with their position along each curve (paper, figure, dataset), ordered by ΔT then q''."""
+    points = attach_paper_metadata(spark, base_dir)
+    w = Window.partitionBy("paper_dir", "fig_dir", "dataset").orderBy("x", "y", "point")
+    return points.withColumn("curve_order", F.row_number().over(w)).select(
+        "paper_dir", "fig_dir", "dataset", "curve_order", F.col("x").alias(DELTA_T), F.col("y").alias(HEAT_FLUX), "point"
+    )

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigflow.operators.clean import tail_per_run
+from rigflow.operators.clean import conform_schema as conform, tail_per_run
 from rigflow.operators.steps import first_threshold_crossing, normalize_step
 from rigflow.session import read_table
-from rigflow.sources.logs import distinct_files, is_step_log, parse_logs, run_keys
+from rigflow.sources.logs import distinct_files, header_bindings, is_step_log, parse_logs, run_keys
 from rigflow.sources.stage_csv import read_stage_csv, write_stage_csv
-from rigflow.spec import FIT, MEASURES, ROD_TEMPERATURES
+from rigflow.spec import FIT, MEASURES, ROD_TEMPERATURES, RUNS_WIDE_COLUMNS
 
 RUNS_TABLE_COLUMNS: list[tuple[str, str]] = [
     ("trial_id", "bigint"),
@@ -74,3 +74,25 @@ def stage_csv_round_trip(spark: SparkSession, base_dir: str, out_dir: str | None
     path = out_dir or scratch_path(spark, "runs-csv")
     write_stage_csv(runs_table(spark, base_dir), path)
     return read_stage_csv(spark, path, RUNS_TABLE_COLUMNS)
+
+
+def rename_source_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per log file and header field: the column the header text binds to, or null when ignored."""
+    return header_bindings(distinct_files(read_table(spark, base_dir, "log_files")))
+
+
+def conform_schema(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The runs table in the wide declared layout: trial attributes and computed columns present but null."""
+    return conform(runs_table(spark, base_dir), RUNS_WIDE_COLUMNS)
+
+
+def union_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Logged records stacked with the records of run logs still in the landing folder, by column name.
+
+    Landing records carry their file path and path-derived trial and run
+    start; columns one side lacks are null.  Duplicates are kept.
+    """
+    readings = read_table(spark, base_dir, "readings")
+    keyed = run_keys(distinct_files(read_table(spark, base_dir, "log_files")))
+    landing = parse_logs(keyed, keep=["file_path", "trial_id", "run"]).withColumnRenamed("run", "run_start")
+    return readings.unionByName(landing, allowMissingColumns=True)

@@ -484,3 +484,20 @@ dups AS (SELECT coalesce(sum(copies - 1), 0)::BIGINT AS n_dup_rows FROM collapse
         for c, t, d, r in _DECLARED
     )
 )
+
+_HEADER_CASE = " ".join(f"WHEN '{h}' THEN '{c}'" for c, h in _HEADERS)
+RENAME_SOURCE_COLUMNS = f"""WITH files AS (SELECT DISTINCT file_path, content FROM log_files),
+headers AS (
+  SELECT file_path, string_split(split_part(replace(content, chr(13) || chr(10), chr(10)), chr(10), 1), ',') AS h FROM files
+)
+SELECT file_path, CAST(i AS INTEGER) AS position, h[i] AS header, CASE h[i] {_HEADER_CASE} END AS "column"
+FROM (SELECT file_path, h, unnest(range(1, len(h) + 1)) AS i FROM headers)"""
+
+AGGREGATE_FIRST = (
+    f"WITH {CLEAN_CTE}\nSELECT run_id, "
+    + ", ".join(
+        f'arg_min_null("{c}", line_no) AS "{c}_first_row", arg_min("{c}", CASE WHEN "{c}" IS NOT NULL THEN line_no END) AS "{c}_first"'
+        for c in ["time", *_MEASURES]
+    )
+    + " FROM clean GROUP BY run_id"
+)

@@ -45,3 +45,8 @@ def error_scatter_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def results_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return export_rows(boiling_curve(spark, base_dir))
+
+
+def fit_failure_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of results whose surface-temperature error is missing, NaN or infinite."""
+    return ops.fit_failure_rate(boiling_curve(spark, base_dir))

@@ -279,3 +279,10 @@ def attach_fit_to_records(spark: SparkSession, base_dir: str) -> DataFrame:
     fits = fit_runs(run_summary(recs), geometry(spark, base_dir))
     return recs.select("run_id", "line_no").join(fits, "run_id", "left").select("run_id", "line_no", *FIT_COLUMNS)
 
+
+
+def aggregate_first(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run: each measure and the time at the run's first clean record, and their first non-null values."""
+    from rigflow.operators.aggregate import first_values
+
+    return first_values(clean_records(spark, base_dir), ["time", *MEASURES])

@@ -94,3 +94,20 @@ def run_keys(files: DataFrame) -> DataFrame:
 
 def is_step_log(path: str = "file_path") -> Column:
     return F.col(path).startswith(STEP_PATH_PREFIX)
+
+
+def header_bindings(files: DataFrame, headers: dict[str, str] = LOG_HEADERS) -> DataFrame:
+    """How each file's raw headers bind to columns: one row per header field.
+
+    ``column`` is the declared column the header text names, or null for a
+    header that is ignored; ``position`` is 1-based.
+    """
+    mapping = F.create_map(*[v for h, c in headers.items() for v in (F.lit(h), F.lit(c))])
+    first_line = F.substring_index(F.regexp_replace(F.col("content"), "\r\n", "\n"), "\n", 1)
+    fields = files.select("file_path", F.posexplode(F.split(first_line, ",", -1)).alias("position", "header"))
+    return fields.select(
+        "file_path",
+        (F.col("position") + 1).cast("int").alias("position"),
+        "header",
+        F.try_element_at(mapping, F.col("header")).alias("column"),
+    )

@@ -169,3 +169,13 @@ class FitSettings:
 
 RIG_MODEL = RodModel()
 FIT = FitSettings()
+
+# The wide runs table: run keys and record position, trial attributes, then
+# every results column, so stages can exchange one layout.
+RUNS_WIDE_COLUMNS: list[tuple[str, str]] = [
+    ("trial_id", "bigint"),
+    ("run", "timestamp_ntz"),
+    ("line_no", "int"),
+    ("time", "timestamp_ntz"),
+    *[(c, t) for c, t in RESULT_COLUMNS if c not in ("trial_id", "run_start", "run_id", "n_records")],
+]

@@ -48,6 +48,8 @@ CASES = [
     (logs.runs_table, sql.RUNS_TABLE),
     (logs.step_response, sql.STEP_RESPONSE),
     (literature.scan_digitized_points, sql.SCAN_DIGITIZED_POINTS),
+    (logs.rename_source_columns, sql.RENAME_SOURCE_COLUMNS),
+    (rig.aggregate_first, sql.AGGREGATE_FIRST),
 ]
 
 
