@@ -10,6 +10,19 @@ from pyspark.sql import functions as F
 MAX_EXPRESSION_KNOTS = 256
 
 
+def knots_sql(x: str, knots: list[tuple[float, float]]) -> str:
+    """SQL text of the straight-line interpolation through sorted ``(x, y)`` knots; null outside them."""
+    if not knots:
+        return "CAST(NULL AS DOUBLE)"
+    if len(knots) == 1:
+        return f"CASE WHEN {x} = {knots[0][0]!r}D THEN {knots[0][1]!r}D END"
+    arms = " ".join(
+        f"WHEN {x} BETWEEN {x0!r}D AND {x1!r}D THEN {y0!r}D + ({x} - {x0!r}D) * {(y1 - y0) / (x1 - x0)!r}D"
+        for (x0, y0), (x1, y1) in zip(knots[:-1], knots[1:])
+    )
+    return f"CASE {arms} END"
+
+
 def knots_expression(x: Column, knots: list[tuple[float, float]]) -> Column:
     """Straight-line interpolation through sorted ``(x, y)`` knots; null outside them."""
     if not knots:
@@ -46,7 +59,7 @@ def interpolate_column(
     small = knots_df.limit(MAX_EXPRESSION_KNOTS + 1).collect()
     if len(small) <= MAX_EXPRESSION_KNOTS:
         knots = sorted({r["kx"]: r["ky"] for r in small if r["kx"] is not None and r["ky"] is not None}.items())
-        return df.withColumn(out, knots_expression(F.col(x), knots))
+        return df.withColumn(out, F.expr(knots_sql(f"`{x}`", knots)))
     knots_df = knots_df.groupBy("kx").agg(F.min("ky").alias("ky"))
     if not key_cols:
         raise ValueError("a table of more than %d knots needs key_cols" % MAX_EXPRESSION_KNOTS)

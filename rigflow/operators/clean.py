@@ -10,15 +10,13 @@ from rigflow.spec import FIT, MEASURES, ROD_TEMPERATURES
 
 def nan_to_null(df: DataFrame, cols: list[str] = MEASURES) -> DataFrame:
     """Read NaN as missing in ``cols``; infinities are kept."""
-    return df.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in cols if c in df.columns})
+    return df.withColumns({c: F.expr(f"CASE WHEN isnan(`{c}`) THEN NULL ELSE `{c}` END") for c in cols if c in df.columns})
 
 
 def is_empty_record(cols: list[str] = MEASURES, time_col: str = "time"):
     """True for a record without a time or without any measurement."""
-    all_null = F.lit(True)
-    for c in cols:
-        all_null = all_null & F.col(c).isNull()
-    return F.col(time_col).isNull() | all_null
+    all_null = " AND ".join(f"`{c}` IS NULL" for c in cols)
+    return F.expr(f"`{time_col}` IS NULL OR ({all_null})")
 
 
 def drop_empty_records(readings: DataFrame, key: list[str] = ["run_id", "line_no"]) -> DataFrame:

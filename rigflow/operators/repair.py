@@ -11,11 +11,15 @@ from rigflow.spec import RANGE_RULES
 
 def in_range(lo: float, hi: float):
     def check(c: Column) -> Column:
-        return c.isNotNull() & (c >= F.lit(lo)) & (c <= F.lit(hi))
+        return c.isNotNull() & c.between(F.lit(lo), F.lit(hi))
 
     return check
 
 
+def in_range_sql(c: str, lo: float, hi: float) -> str:
+    return f"(`{c}` IS NOT NULL AND `{c}` BETWEEN {lo!r}D AND {hi!r}D)"
+
+
 def failed_rules(rules: list[tuple[str, float, float]] = RANGE_RULES) -> Column:
     """Names of the columns whose value is missing or out of range, in rule order."""
     checks = [F.when(~in_range(lo, hi)(F.col(c)), F.lit(c)) for c, lo, hi in rules]
@@ -35,7 +39,7 @@ def repair_forward_fill(
     unfillable) values per row.  Repairing the output again changes nothing.
     """
     valid = {c: in_range(lo, hi) for c, lo, hi in rules}
-    n_bad = sum((F.when(~valid[c](F.col(c)), 1).otherwise(0) for c in valid), F.lit(0))
+    n_bad = F.expr(" + ".join(f"CASE WHEN {in_range_sql(c, lo, hi)} THEN 0 ELSE 1 END" for c, lo, hi in rules))
     columns = list(records.columns)
     filled = carry_forward(records.withColumn("n_repaired", n_bad.cast("int")), valid, scope)
     return filled.select(
