@@ -50,3 +50,43 @@ def results_export(spark: SparkSession, base_dir: str) -> DataFrame:
 def fit_failure_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of results whose surface-temperature error is missing, NaN or infinite."""
     return ops.fit_failure_rate(boiling_curve(spark, base_dir))
+
+
+def _written_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the CSV files written at ``path``, with their file and line position."""
+    from pyspark.sql import functions as F
+
+    text = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_name").alias("file"), "value")
+    lines = text.select("file", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)).alias("line_index", "line"))
+    return lines.select("file", F.col("line_index").cast("int"), "line")
+
+
+def export_units_header(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the two-header export as CSV and return the written lines (labels, units, then runs)."""
+    from rigflow.session import scratch_path
+    from rigflow.sources.sinks import write_export
+
+    path = out_dir or scratch_path(spark, "results-export")
+    write_export(export_rows(boiling_curve(spark, base_dir)).coalesce(1), path)
+    return _written_lines(spark, path)
+
+
+def sink_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the results table as a header CSV (nulls empty, microsecond timestamps) and return the written lines."""
+    from rigflow.session import scratch_path
+    from rigflow.sources.stage_csv import write_stage_csv
+
+    path = out_dir or scratch_path(spark, "results-csv")
+    write_stage_csv(boiling_curve(spark, base_dir).coalesce(1), path)
+    return _written_lines(spark, path)
+
+
+def scan_typed_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the results table as CSV, then scan it back by header name with the declared result types."""
+    from rigflow.session import scratch_path
+    from rigflow.sources.stage_csv import read_stage_csv, write_stage_csv
+    from rigflow.spec import RESULT_COLUMNS
+
+    path = out_dir or scratch_path(spark, "results-csv")
+    write_stage_csv(boiling_curve(spark, base_dir), path)
+    return read_stage_csv(spark, path, RESULT_COLUMNS)

@@ -59,7 +59,10 @@ def results_export(results: DataFrame, columns: list[str] | None = None) -> Data
 
 
 def write_export(export: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the export as headerless CSV in row order (labels, units, then runs by key)."""
+    """Write the export as headerless CSV in row order (labels, units, then runs by key),
+    and its plot-role letters to ``<path>_plot_roles``."""
     keys = [f"__key_{k}" for k in EXPORT_KEYS]
     ordered = export.orderBy("section", *keys).drop("section", *keys)
-    ordered.write.mode(mode).option("header", False).option("nullValue", "").csv(path)
+    ordered.write.mode(mode).option("header", False).option("nullValue", "").option("emptyValue", "").csv(path)
+    roles = export.sparkSession.createDataFrame([(plot_roles(ordered.columns),)], "value string")
+    roles.coalesce(1).write.mode(mode).text(path.rstrip("/") + "_plot_roles")
