@@ -1,4 +1,4 @@
-"""Student t quantile, computed once on the driver for confidence intervals."""
+"""Student t quantile, computed once on the Spark driver for confidence intervals."""
 
 from __future__ import annotations
 

@@ -34,7 +34,7 @@ def confidence_interval(
     ``T_i_err = sigma_i * t / sqrt(records)`` with ``t`` the two-sided Student
     value for ``records`` degrees of freedom, using the configured record count
     whatever a run actually holds.  With ``shared_surface_error`` every sensor
-    takes the surface-side sensor's value, as the original tool wrote it.
+    takes the surface-side sensor's value, as legacy results files hold it.
     """
     scale = two_sided_t(confidence, records) / math.sqrt(records)
     joined = runs.select("run_id", "rod").join((rod_sigmas(rod_sensors)), "rod", "left")

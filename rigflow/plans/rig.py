@@ -125,7 +125,7 @@ def boiling_curve(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def boiling_curve_parity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Results as the original tool computed them: whole-table repair and shared sensor errors."""
+    """Results in the legacy layout, for comparing old and new outputs: whole-table repair and shared sensor errors."""
     summary = run_summary(repaired_with_properties(spark, base_dir, GLOBAL_SCOPE))
     return assemble_results(
         summary,
