@@ -80,3 +80,26 @@ def test_fit_rows_in_spark_and_model_expression_agree(spark):
         "run_id", (model_column(F.col("x_1"), F.col("T_s"), F.col("q_s"), F.col("h_a"), F.col("k_fit")) - F.col("y_1")).alias("r1")
     ).collect()
     assert all(abs(r["r1"]) < 1e-6 for r in check)
+
+
+def test_run_fits_minimize_over_raw_observations(spark, sf_small):
+    """Brute force over the raw records: no h_a on a dense grid gives a lower weighted sum of squares."""
+    from rigflow.plans import rig
+
+    obs = rig.unpivot_sensors(spark, sf_small).toPandas()
+    fits = rig.fit_per_run(spark, sf_small).toPandas().set_index("run_id")
+    fixed = rig.resolve_fixed_params(spark, sf_small).toPandas().set_index("run_id")
+    assert len(fits) > 0
+    for run_id, group in obs.groupby("run_id"):
+        fit = fits.loc[run_id]
+        if not np.isfinite(fit["T_s"]):
+            continue
+        k = float(fixed.loc[run_id, "k_fit"])
+        x, y, w = group["x_m"].to_numpy(), group["y"].to_numpy(), 1.0 / group["sigma"].to_numpy() ** 2
+        best = sse(x, y, w, k, fit["T_s"], fit["q_s"], fit["h_a"])
+        for ha in np.linspace(-200, 400, 1201):
+            lam = 2 * ha / (k * RIG_MODEL.r)
+            a, b, c = _basis(x, np.array(k), np.array(lam), RIG_MODEL)
+            design = np.stack([a, b], axis=1) * np.sqrt(w)[:, None]
+            sol, *_ = np.linalg.lstsq(design, (y - c) * np.sqrt(w), rcond=None)
+            assert best <= sse(x, y, w, k, sol[0], sol[1], ha) * (1 + 1e-9) + 1e-9
