@@ -13,17 +13,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SKETCH_ACCURACY = 10_000
+# Largest group for which the built-in exact median (one buffer per group) is used.
+SMALL_GROUP = 100_000
 # Margin, in rank fraction, around the middle; several times the sketch's
 # rank error so the band always holds the middle ranks.
 BAND = 5.0 / SKETCH_ACCURACY
 
 
-def exact_median(df: DataFrame, group: list[str], value: str) -> DataFrame:
+def exact_median(df: DataFrame, group: list[str], value: str, small_group: int | None = None) -> DataFrame:
     """Per group: ``n`` values counted and ``med``, their exact median (mean of the two middle values for even n).
 
     Null values are ignored; the caller removes values that must not count.
+    Groups all at most ``SMALL_GROUP`` values long (checked with one small
+    aggregate) use the built-in exact median; otherwise the banded method
+    below keeps every buffer small.
     """
     values = df.select(*group, F.col(value).alias("__v")).filter(F.col("__v").isNotNull())
+    # Size check: when every group is small, one exact aggregate suffices.
+    largest = values.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+    if largest <= (SMALL_GROUP if small_group is None else small_group):
+        return values.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.median("__v").alias("med"))
     bounds = values.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("__v", [max(0.0, 0.5 - BAND), min(1.0, 0.5 + BAND)], SKETCH_ACCURACY).alias("__b"),

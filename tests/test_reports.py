@@ -23,14 +23,16 @@ def test_exact_median_matches_numpy(spark):
     for n in [1, 2, 3, 10, 101, 5000]:
         vals = rng.normal(size=n).round(3).tolist()
         df = spark.createDataFrame([("g", v) for v in vals] + [("g", None)], "g string, v double")
-        row = exact_median(df, ["g"], "v").first()
-        assert row["n"] == n
-        assert row["med"] == pytest.approx(float(np.median(vals)), abs=1e-12)
+        for small_group in (0, None):  # the banded method, then the size-checked built-in median
+            row = exact_median(df, ["g"], "v", small_group=small_group).first()
+            assert row["n"] == n
+            assert row["med"] == pytest.approx(float(np.median(vals)), abs=1e-12)
 
 
 def test_median_counts_infinity_and_approx_rank(spark):
     df = spark.createDataFrame([("g", v) for v in [1.0, 2.0, INF, INF]], "g string, v double")
     assert exact_median(df, ["g"], "v").first()["med"] == INF
+    assert exact_median(df, ["g"], "v", small_group=0).first()["med"] == INF
     vals = list(range(1000))
     df2 = spark.createDataFrame([("g", float(v)) for v in vals], "g string, v double")
     approx = approx_median(df2, ["g"], "v").first()["med_approx"]
