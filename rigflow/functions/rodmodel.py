@@ -28,7 +28,7 @@ N_SENSORS = 5
 _GRID = np.unique(
     np.concatenate([np.linspace(-np.pi * 0.999, 0.0, 24), np.linspace(0.0, 4.0, 24), np.geomspace(4.0, 40.0, 16)])
 )
-_GOLDEN_STEPS = 50
+_GOLDEN_STEPS = 40
 
 
 def model_column(x: Column, t_s: Column, q_s: Column, h_a: Column, k: Column, model: RodModel = RIG_MODEL) -> Column:

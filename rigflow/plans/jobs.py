@@ -6,11 +6,13 @@
     python -m rigflow.plans.jobs metrics  --tables DIR --out DIR
     python -m rigflow.plans.jobs export   --tables DIR --out DIR
     python -m rigflow.plans.jobs literature --papers FOLDER --out DIR
+    python -m rigflow.plans.jobs layout   --tables DIR --database NAME --buckets N [--out DIR]
 
 ``--tables`` is a folder of Parquet tables (``readings``, ``trials``,
-``rod_sensors``, ``coupons``, ``conductivity``); ``--logs`` a landing folder
-of raw CSV logs; ``--papers`` a tree of digitized figures.  Outputs are
-written under ``--out``.
+``rod_sensors``, ``coupons``, ``conductivity``) or ``catalog:<database>``;
+``--logs`` a landing folder of raw CSV logs; ``--papers`` a tree of
+digitized figures.  Outputs are written under ``--out``.  ``layout`` copies
+the tables into a catalog database with readings bucketed by run.
 """
 
 from __future__ import annotations
@@ -74,11 +76,13 @@ def run_literature(spark: SparkSession, papers_dir: str, out: str) -> None:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="rigflow", description="Batch jobs of the rig analytics.")
-    parser.add_argument("job", choices=["results", "runs", "steps", "metrics", "export", "literature"])
+    parser.add_argument("job", choices=["results", "runs", "steps", "metrics", "export", "literature", "layout"])
     parser.add_argument("--tables")
     parser.add_argument("--logs")
     parser.add_argument("--papers")
-    parser.add_argument("--out", required=True)
+    parser.add_argument("--out")
+    parser.add_argument("--database")
+    parser.add_argument("--buckets", type=int, default=1024)
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(args.master)
@@ -92,6 +96,10 @@ def main(argv: list[str] | None = None) -> None:
         run_metrics(spark, args.tables, args.out)
     elif args.job == "export":
         run_export(spark, args.tables, args.out)
+    elif args.job == "layout":
+        from rigflow.sources.layout import save_layout
+
+        print(save_layout(spark, args.tables, args.database, args.buckets, args.out))
     else:
         run_literature(spark, args.papers, args.out)
 

@@ -34,8 +34,17 @@ def build_session(master: str | None = None, app_name: str = "rigflow", shuffle_
     return builder.getOrCreate()
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<base_dir>/<name>.parquet``."""
+    """Read table ``name``: ``<base_dir>/<name>.parquet``, or ``<db>.<name>`` when ``base_dir`` is ``catalog:<db>``.
+
+    Catalog tables keep their bucketing, so a ``readings`` table bucketed by
+    run_id (``sources.layout``) lets the per-run steps run without a shuffle.
+    """
+    if base_dir.startswith(CATALOG_PREFIX):
+        return spark.table(f"{base_dir[len(CATALOG_PREFIX):]}.{name}")
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 

@@ -45,3 +45,15 @@ def test_tail_limits_before_the_shuffle(spark, sf_small):
 def test_filters_reach_the_scan(spark, sf_small):
     text = plan(rig.drop_empty_records(spark, sf_small))
     assert "PushedFilters: [IsNotNull(time)]" in text
+
+
+def test_bucketed_readings_need_no_record_shuffle(spark, sf_small, tmp_dir):
+    from rigflow.sources.layout import save_layout
+
+    ref = save_layout(spark, sf_small, "rig_layout_test", buckets=4, location=f"{tmp_dir}/tables")
+    text = plan(rig.tail_per_run(spark, ref))
+    assert "Exchange" not in text
+    expected = sorted(map(tuple, rig.tail_per_run(spark, sf_small).collect()))
+    assert sorted(map(tuple, rig.tail_per_run(spark, ref).collect())) == expected
+    results = rig.boiling_curve(spark, ref).count()
+    assert results == rig.boiling_curve(spark, sf_small).count()
