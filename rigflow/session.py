@@ -9,7 +9,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-def build_session(master: str | None = None, app_name: str = "rigflow", shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None,
+    app_name: str = "rigflow",
+    shuffle_partitions: int | None = None,
+    extra_conf: dict[str, str] | None = None,
+) -> SparkSession:
     """Create or reuse a session configured for these jobs.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
@@ -29,6 +34,7 @@ def build_session(master: str | None = None, app_name: str = "rigflow", shuffle_
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -9,8 +9,11 @@ from rigflow.session import build_session  # the package under test
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[4]", app_name="rigflow-tests", shuffle_partitions=8)
+def spark(tmp_path_factory):
+    warehouse = str(tmp_path_factory.mktemp("warehouse"))
+    session = build_session(
+        "local[4]", app_name="rigflow-tests", shuffle_partitions=8, extra_conf={"spark.sql.warehouse.dir": warehouse}
+    )
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
