@@ -51,9 +51,6 @@ def psi_to_mpa(p: str | Column) -> Column:
     return col_of(p) * F.lit(PSI_TO_MPA)
 
 
-def celsius_to_kelvin(t: str | Column) -> Column:
-    return col_of(t) + F.lit(KELVIN_OFFSET)
-
 
 def saturation_temperature_sql(p_mpa: str) -> str:
     """SQL text of the IAPWS-IF97 region 4 saturation temperature (K) at pressure ``p_mpa`` (MPa)."""

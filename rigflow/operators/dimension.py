@@ -40,10 +40,6 @@ def attach_trial_metadata(runs: DataFrame, trials: DataFrame) -> DataFrame:
     return runs.join((trial_attributes(trials)), "trial_id", "inner")
 
 
-def keep_known_trials(df: DataFrame, trials: DataFrame) -> DataFrame:
-    """Rows whose trial_id is configured (a semi join on the trial keys)."""
-    return df.join((trials.select("trial_id")), "trial_id", "left_semi")
-
 
 def assign_uncertainty(rod_sensors: DataFrame, tc_sigma: dict[str, float] = TC_SIGMA) -> DataFrame:
     """Measurement uncertainty of every rod thermocouple from its thermocouple type."""
@@ -81,20 +77,3 @@ def attach_sensor_geometry(trials: DataFrame, rod_sensors: DataFrame, coupons: D
     """One row per trial and rod sensor with its position in metres."""
     return sensor_geometry(trials, rod_sensors, coupons).select("trial_id", "sensor", "x_m")
 
-
-def rod_sigma_wide(trials: DataFrame, rod_sensors: DataFrame) -> DataFrame:
-    """One row per trial with the uncertainty of each rod sensor, ``sigma_1`` ... ``sigma_5``."""
-    sig = assign_uncertainty(rod_sensors)
-    wide = sig.groupBy("rod").agg(
-        *[F.max(F.when(F.col("sensor") == s, F.col("sigma"))).alias(f"sigma_{i + 1}") for i, s in enumerate(ROD_SENSORS)]
-    )
-    return trials.select("trial_id", "rod").join((wide), "rod", "left").drop("rod")
-
-
-def geometry_wide(trials: DataFrame, rod_sensors: DataFrame, coupons: DataFrame) -> DataFrame:
-    """One row per trial with geometry: ``x_1`` ... ``x_5`` and ``sigma_1`` ... ``sigma_5`` (null when absent)."""
-    geo = sensor_geometry(trials, rod_sensors, coupons)
-    return geo.groupBy("trial_id").agg(
-        *[F.max(F.when(F.col("sensor") == s, F.col("x_m"))).alias(f"x_{i + 1}") for i, s in enumerate(ROD_SENSORS)],
-        *[F.max(F.when(F.col("sensor") == s, F.col("sigma"))).alias(f"sigma_{i + 1}") for i, s in enumerate(ROD_SENSORS)],
-    )

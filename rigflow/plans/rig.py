@@ -19,12 +19,18 @@ from rigflow.operators.dimension import (
     trial_dimension as trials_with_defaults,
 )
 from rigflow.operators.fitting import FIT_COLUMNS, fit_per_run as fit_runs, fit_summary, unpivot_sensors as observations
-from rigflow.operators.properties import add_blended_water_temperature, add_conductivity, add_record_properties
+from rigflow.operators.properties import (
+    add_blended_water_temperature,
+    add_conductivity,
+    add_record_properties,
+    add_saturation_temperature,
+    add_water_mean,
+)
 from rigflow.operators.repair import repair_forward_fill as forward_fill
 from rigflow.operators.uncertainty import confidence_interval as sensor_ci
 from rigflow.session import materialize, read_table
 from rigflow.spec import MEASURES, RESULT_COLUMNS, ROD_TEMPERATURES, WATER_SENSORS
-from rigflow.functions.thermo import KELVIN_OFFSET, row_mean, saturation_temperature_c
+from rigflow.functions.thermo import KELVIN_OFFSET
 
 TRIAL_SCOPE = ["trial_id"]
 GLOBAL_SCOPE: list[str] = []
@@ -162,12 +168,12 @@ def repair_forward_fill_global(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def row_mean_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean water-bath temperature per clean record, skipping missing sensors."""
-    return clean_records(spark, base_dir).select("run_id", "line_no", row_mean(WATER_SENSORS).alias("T_w_mean"))
+    return add_water_mean(clean_records(spark, base_dir)).select("run_id", "line_no", "T_w_mean")
 
 
 def saturation_temperature(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boiling point of water at each clean record's bath pressure."""
-    return clean_records(spark, base_dir).select("run_id", "line_no", "P", saturation_temperature_c("P").alias("T_sat"))
+    return add_saturation_temperature(clean_records(spark, base_dir)).select("run_id", "line_no", "P", "T_sat")
 
 
 def blend_water_temperature(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from rigflow.operators.aggregate import run_summary
-from rigflow.operators.fitting import fit_per_run as fit_runs, fit_residuals as residuals, fit_rows, profile_points, record_fit_inputs, unpivot_sensors
+from rigflow.operators.fitting import (
+    fit_per_record as fit_records,
+    fit_per_run as fit_runs,
+    fit_residuals as residuals,
+    fit_rows,
+    profile_points,
+    record_fit_inputs,
+    unpivot_sensors,
+)
 from rigflow.operators.groups import RUN_INCREMENTS_SCHEMA, apply_per_group as apply_groups, run_increments
 from rigflow.operators.ordered import block_offsets
 from rigflow.operators.steps import first_threshold_crossing as crossing, normalize_step as normalize
@@ -78,11 +86,8 @@ def apply_per_group(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fit_per_record(spark: SparkSession, base_dir: str) -> DataFrame:
-    inputs = record_fit_inputs(clean_records(spark, base_dir), geometry(spark, base_dir))
-    fitted = fit_rows(inputs, ["run_id", "line_no"], None)
-    return fitted.select(
-        "run_id", "line_no", F.col("T_s").alias("T_s_fitted"), F.col("q_s").alias("q_s_fitted"), F.col("h_a").alias("h_a_fitted")
-    )
+    """Unweighted rod-model fit of every complete clean record, k fixed at the default."""
+    return fit_records(clean_records(spark, base_dir), geometry(spark, base_dir))
 
 
 def compare_fit_to_logged(spark: SparkSession, base_dir: str, set_points: tuple[float, float] = (102.0, 101.0)) -> DataFrame:

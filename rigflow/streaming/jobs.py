@@ -8,23 +8,21 @@ batch rewrites only itself.
 
 from __future__ import annotations
 
-import os
 import pickle
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from rigflow.operators.clean import drop_empty_records, is_empty_record, nan_to_null
-from rigflow.operators.quality import validate_ranges
-from rigflow.plans.logs import RUNS_TABLE_COLUMNS, runs_table_from_files, step_response_from_files
-from rigflow.plans.rig import assemble_results
 from rigflow.operators.aggregate import run_summary
-from rigflow.operators.clean import tail_per_run
+from rigflow.operators.clean import drop_empty_records, is_empty_record, nan_to_null, tail_per_run
 from rigflow.operators.properties import add_record_properties
+from rigflow.operators.quality import validate_ranges
 from rigflow.operators.repair import repair_forward_fill
+from rigflow.plans.logs import RUNS_TABLE_COLUMNS, runs_table_from_files, step_response_from_files
+from rigflow.plans.rig import assemble_results
 from rigflow.session import ship_code
 from rigflow.spec import FIT, MEASURES, RESULT_COLUMNS
 from rigflow.streaming import tables
