@@ -90,18 +90,21 @@ def assemble_results(
     rod_sensors: DataFrame,
     coupons: DataFrame,
     shared_surface_error: bool = False,
+    keep=materialize,
 ) -> DataFrame:
     """The results table from the run summary of repaired tail records.
 
     Runs of configured trials get their trial attributes, sensor confidence
     half-widths, the rod-model fit and the superheat against their trial's
     mean water temperature.  A run without a usable fit keeps its row with
-    the fit columns and superheat null.
+    the fit columns and superheat null.  ``keep`` stores the fitted run rows,
+    which are used three times: by default as a written table in the shared
+    checkpoint folder; a caller that releases them itself may persist instead.
     """
     # The fitted run rows are used three times below; they are written once to
     # the checkpoint folder so neither the records pipeline nor the solver runs
     # again for each use.
-    fitted = materialize(fit_summary(summary, sensor_geometry(trials, rod_sensors, coupons), RUN_COLUMNS))
+    fitted = keep(fit_summary(summary, sensor_geometry(trials, rod_sensors, coupons), RUN_COLUMNS))
     known = with_trial_metadata(fitted, trials)
     ci = sensor_ci(known, rod_sensors, shared_surface_error=shared_surface_error)
     trial_water = fitted.groupBy("trial_id").agg(F.avg("T_w").alias("__trial_T_w"))

@@ -228,9 +228,19 @@ def stream_results(
         records = stored.drop("trial_bucket", tables.BATCH).join(touched, "trial_id", "left_semi")
         repaired = repair_forward_fill(tail_per_run(drop_empty_records(records)), scope=["trial_id"])
         summary = run_summary(add_record_properties(repaired, conductivity))
-        results = assemble_results(summary, trials, rod_sensors, coupons)
+        # The fitted runs of this batch are reused within it only: persisted,
+        # then released once the batch is written.
+        kept = []
+
+        def keep(df: DataFrame) -> DataFrame:
+            kept.append(df.persist())
+            return kept[-1]
+
+        results = assemble_results(summary, trials, rod_sensors, coupons, keep=keep)
         tables.write_batch(results, out, batch_id)
         tables.write_batch(touched, touched_ledger, batch_id)
+        for df in kept:
+            df.unpersist()
 
     return _run(_source(spark, source, READINGS_DDL, files_per_trigger).writeStream.foreachBatch(process), checkpoint)
 
