@@ -115,23 +115,36 @@ def resolve_fixed_params(records: DataFrame, k_default: float = RIG_MODEL.k_defa
     )
 
 
-def describe_per_run(records: DataFrame, measures: list[str] = MEASURES, key: str = "run_id") -> DataFrame:
+def describe_per_run(
+    records: DataFrame, measures: list[str] = MEASURES, key: str = "run_id", max_group_size: int | None = None
+) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles per run and measure.
 
     The wide-to-long step runs before aggregation so each (run, measure) is
-    one group of a single aggregate.
+    one group.  Quartiles are exact: when every group is small (``max_group_size``,
+    an upper bound of any run's record count, or else a size check) one
+    aggregate computes everything with the built-in percentile; otherwise the
+    quartiles come from the banded method, so no single run's values need one
+    buffer.
     """
+    from rigflow.operators.quantiles import exact_percentiles, groups_are_small
+
     stack = ", ".join(f"'{m}', `{m}`" for m in measures)
     long = records.selectExpr(key, f"stack({len(measures)}, {stack}) as (measure, value)")
-    q = F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    out = long.groupBy(key, "measure").agg(
+    moments = [
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        q.alias("q"),
         F.max("value").alias("max"),
-    )
+    ]
+    if groups_are_small(long.filter(F.col("value").isNotNull()), [key, "measure"], max_group_size):
+        q = F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+        out = long.groupBy(key, "measure").agg(*moments, q.alias("__q"))
+        out = out.select("*", *[F.col("__q")[i].alias(f"p{i}") for i in range(3)])
+    else:
+        quartiles = exact_percentiles(long, [key, "measure"], "value", [0.25, 0.5, 0.75], small_group=0).drop("n")
+        out = long.groupBy(key, "measure").agg(*moments).join(quartiles, [key, "measure"], "left")
     return out.select(
         key,
         "measure",
@@ -139,9 +152,9 @@ def describe_per_run(records: DataFrame, measures: list[str] = MEASURES, key: st
         "mean",
         F.when(F.col("n") >= 2, F.col("std")).alias("std"),
         "min",
-        F.col("q")[0].alias("p25"),
-        F.col("q")[1].alias("p50"),
-        F.col("q")[2].alias("p75"),
+        F.col("p0").alias("p25"),
+        F.col("p1").alias("p50"),
+        F.col("p2").alias("p75"),
         "max",
     )
 

@@ -221,7 +221,14 @@ def aggregate_by_spec(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def describe_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    return describe_runs(clean_records(spark, base_dir), MEASURES)
+    """Descriptive statistics per run and measure over clean records.
+
+    The longest raw run (a one-column count over the logged records, copies
+    included) bounds every group, so the quartile method is chosen without a
+    pass over the cleaned records.
+    """
+    longest = readings(spark, base_dir).groupBy("run_id").count().agg(F.max("count")).first()[0] or 0
+    return describe_runs(clean_records(spark, base_dir), MEASURES, max_group_size=longest)
 
 
 def label_units(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -79,3 +79,15 @@ def test_apply_per_group_sorts_and_recasts(spark):
     got = sorted((r["line_no"], r["dT_0"], r["note"]) for r in out.collect())
     assert got[0][0] == 1 and got[0][1] is None
     assert got[1:] == [(2, 3.0, None), (3, 5.0, None)]
+
+
+def test_describe_per_run_both_paths_agree(spark, sf_small):
+    from rigflow.operators.aggregate import describe_per_run
+    from rigflow.plans import rig
+    from rigflow.testing import frames_match
+
+    records = rig.clean_records(spark, sf_small)
+    small = describe_per_run(records, max_group_size=10).toPandas()
+    banded = describe_per_run(records, max_group_size=10**9).toPandas()
+    ok, msg = frames_match(banded, small, rel=1e-12, abs_tol=1e-12)
+    assert ok, msg

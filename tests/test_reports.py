@@ -98,3 +98,31 @@ def test_representative_slots(spark, n):
     mid = (n // 2 - 1) % n
     assert got == {"first": ordered[0]["run_id"], "middle": ordered[mid]["run_id"], "last": ordered[-1]["run_id"]}
     assert math.isfinite(mid)
+
+
+def test_exact_percentiles_both_paths_match_numpy(spark):
+    from rigflow.operators.quantiles import exact_percentiles
+
+    rng = np.random.default_rng(5)
+    rows = []
+    expected = {}
+    for g, n in [("a", 1), ("b", 2), ("c", 7), ("d", 3000)]:
+        vals = rng.normal(size=n).round(4).tolist()
+        rows += [(g, v) for v in vals]
+        expected[g] = [float(np.percentile(vals, q * 100)) for q in (0.25, 0.5, 0.75)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for small_group in (0, None):
+        got = {r["g"]: [r["p0"], r["p1"], r["p2"]] for r in exact_percentiles(df, ["g"], "v", [0.25, 0.5, 0.75], small_group).collect()}
+        for g, want in expected.items():
+            assert got[g] == pytest.approx(want, abs=1e-12)
+
+
+def test_banded_percentiles_on_a_long_group(spark):
+    from rigflow.operators.quantiles import exact_percentiles
+
+    rng = np.random.default_rng(9)
+    vals = rng.normal(size=20_000).round(5).tolist()
+    df = spark.createDataFrame([("g", v) for v in vals], "g string, v double")
+    row = exact_percentiles(df, ["g"], "v", [0.1, 0.5, 0.9], small_group=0).first()
+    want = [float(np.percentile(vals, q)) for q in (10, 50, 90)]
+    assert [row["p0"], row["p1"], row["p2"]] == pytest.approx(want, abs=1e-12)
