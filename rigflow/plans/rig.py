@@ -1,7 +1,9 @@
 """The rig pipeline: logged records to repaired tails, run means, fits and the boiling curve.
 
 Every function takes a session and the folder holding the tables
-(``<base_dir>/<table>.parquet``) and returns a lazy DataFrame.
+(``<base_dir>/<table>.parquet``, or ``catalog:<database>``) and returns a
+DataFrame.  The results queries write their fitted run rows once to the shared
+checkpoint folder, because three later steps read them.
 """
 
 from __future__ import annotations
@@ -29,8 +31,8 @@ from rigflow.operators.properties import (
 from rigflow.operators.repair import repair_forward_fill as forward_fill
 from rigflow.operators.uncertainty import confidence_interval as sensor_ci
 from rigflow.session import materialize, read_table
-from rigflow.spec import MEASURES, RESULT_COLUMNS, ROD_TEMPERATURES, WATER_SENSORS
 from rigflow.functions.thermo import KELVIN_OFFSET
+from rigflow.spec import MEASURES, READINGS_SCHEMA, RESULT_COLUMNS, ROD_TEMPERATURES, WATER_SENSORS
 
 TRIAL_SCOPE = ["trial_id"]
 GLOBAL_SCOPE: list[str] = []
@@ -46,8 +48,7 @@ def check_columns(df: DataFrame, declared: list[tuple[str, str]], name: str) ->
 
 
 def readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    from rigflow.spec import READINGS_SCHEMA
-
+    """The logged records, after checking their declared columns and types."""
     return check_columns(read_table(spark, base_dir, "readings"), READINGS_SCHEMA, "readings")
 
 
