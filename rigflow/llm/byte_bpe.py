@@ -26,7 +26,7 @@ from rigflow.llm.texts import map_text_groups
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: About how many pieces, and words, a task remembers, and the longest piece (in bytes) that is merged side by side with others.
-CACHED_STRINGS = 500_000
+CACHED_STRINGS = 250_000
 LONGEST_SHORT = 64
 
 _NO_RANK = 1 << 30

@@ -32,17 +32,14 @@ def map_text_groups(table: DataFrame, id_column: str, text_column: str, make: Ca
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
         for batch in batches:
-            rows, group, waiting = [], [], 0
-            for value in batch.column(1):
+            start, group, waiting = 0, [], 0
+            for place, value in enumerate(batch.column(1), 1):
                 group.append(value.as_py() or "")
                 waiting += len(group[-1])
-                if waiting >= GROUP_CHARS:
-                    rows += function(group)
-                    group, waiting = [], 0
-            rows += function(group) if group else []
-            columns = zip(*rows) if rows else [[] for _ in list(types)[1:]]
-            arrays = [pa.array(values, field.type) for values, field in zip(columns, list(types)[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(types[0].type), *arrays], schema=types)
+                if waiting >= GROUP_CHARS or place == batch.num_rows:
+                    arrays = [pa.array(column, field.type) for column, field in zip(zip(*function(group)), list(types)[1:])]
+                    yield pa.RecordBatch.from_arrays([batch.column(0)[start:place].cast(types[0].type), *arrays], schema=types)
+                    start, group, waiting = place, [], 0
 
     return table.select(F.col(id_column), F.col(text_column)).mapInArrow(run, schema)
 
