@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigflow.llm import byte_bpe, decontamination, licenses, quality, toxicity
+from rigflow.llm import byte_bpe, decontamination, jaccard_join, licenses, quality, toxicity
 from rigflow.llm.samples import labelled_texts
 
 #: One document in this many is held out of classifier training, by the checksum of its id.
@@ -62,3 +62,8 @@ def rate_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     documents, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
     model = toxicity.fit_toxicity_model(*labelled_texts(documents, labels.filter(~held_out()), "toxic"))
     return toxicity.score_toxicity(documents, model).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles agree by 85 percent or more, directly or through others."""
+    return jaccard_join.jaccard_join(read_table(spark, tables, "documents"), words=4, percent=85)
