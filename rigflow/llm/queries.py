@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigflow.llm import byte_bpe, decontamination, jaccard_join, licenses, quality, toxicity
+from rigflow.llm import byte_bpe, decontamination, jaccard_join, licenses, quality, repeats, toxicity
 from rigflow.llm.samples import labelled_texts
 
 #: One document in this many is held out of classifier training, by the checksum of its id.
@@ -67,3 +67,13 @@ def rate_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles agree by 85 percent or more, directly or through others."""
     return jaccard_join.jaccard_join(read_table(spark, tables, "documents"), words=4, percent=85)
+
+
+def cut_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that also start anywhere else."""
+    cut = repeats.remove_repeats(read_table(spark, tables, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return cut.select(
+        "doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
