@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigflow.llm import byte_bpe, decontamination, jaccard_join, licenses, quality, repeats, toxicity
+from rigflow.llm import byte_bpe, decontamination, jaccard_join, licenses, quality, repeats, secrets, toxicity
 from rigflow.llm.samples import labelled_texts
+from rigflow.llm.spans import join_spans
 
 #: One document in this many is held out of classifier training, by the checksum of its id.
 HELD_OUT_SHARE = 5
@@ -77,3 +78,17 @@ def cut_repeats(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def _count(spans: str, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def scan_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document holds secrets: passwords, keys and other strings that look random."""
+    kinds = list(secrets.PATTERNS)
+    return secrets.find_secrets(read_table(spark, tables, "documents")).select(
+        "doc_id", *(_count("base", kind) for kind in kinds),
+        F.sha2(join_spans(F.col("base"), kinds, by_start=True), 256).alias("base_sha256"),
+        join_spans(F.concat("base", "added"), [*kinds, "random"], by_start=True).alias("spans"),
+    )
