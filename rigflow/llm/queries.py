@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigflow.llm import byte_bpe, decontamination, jaccard_join, licenses, quality, repeats, secrets, toxicity
+from rigflow.llm import byte_bpe, decontamination, jaccard_join, licenses, pii, quality, repeats, secrets, toxicity
 from rigflow.llm.samples import labelled_texts
 from rigflow.llm.spans import join_spans
 
@@ -92,3 +92,13 @@ def scan_secrets(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(join_spans(F.col("base"), kinds, by_start=True), 256).alias("base_sha256"),
         join_spans(F.concat("base", "added"), [*kinds, "random"], by_start=True).alias("spans"),
     )
+
+
+def scan_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document holds personal data: addresses, card and phone numbers, and other personal numbers."""
+    kinds = list(pii.PATTERNS)
+    return pii.find_personal_data(read_table(spark, tables, "documents")).select(
+        "doc_id", *(_count("base", kind) for kind in kinds),
+        F.sha2(join_spans(F.col("base"), kinds, by_start=False), 256).alias("base_sha256"),
+        join_spans(F.concat("base", "added"), [*kinds, "number"], by_start=False).alias("spans"),
+    )

@@ -145,6 +145,5 @@ def mask_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: s
         between = F.when(span["start"] >= done["at"], F.concat(F.substring(text, done["at"].cast("int") + 1, (span["start"] - done["at"]).cast("int")), F.lit(mask))).otherwise("")
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["text"], between).alias("text"))
 
-    spans = F.transform("_spans", lambda span: F.struct(span["col1"].alias("start"), span["col2"].alias("end")))
-    masked = F.aggregate(spans, start, cut, lambda done: F.concat(done["text"], F.substring(text, done["at"].cast("int") + 1, F.length(text))))
+    masked = F.aggregate("_spans", start, cut, lambda done: F.concat(done["text"], F.substring(text, done["at"].cast("int") + 1, F.length(text))))
     return documents.join(secrets, id_column, "left").withColumn(text_column, F.when(F.col("_spans").isNotNull(), masked).otherwise(text)).select(*documents.columns)

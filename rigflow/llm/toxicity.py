@@ -11,9 +11,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
-
-from rigflow.llm.texts import map_texts
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Hash buckets of n-gram vectors, their length, and the n-gram lengths (word borders count as a character).
 BUCKETS = 1 << 18
@@ -142,7 +142,17 @@ def _batch(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return *(np.concatenate(column) for column in zip(*parts)), np.concatenate(owner)
 
 
+def toxicity_column(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
+    """Probability that a text is toxic; a null text counts as empty."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([shared.value.score(value or "") for value in texts], dtype="float64")
+
+    return score(text)
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The id and `score` (0 to 1, higher: more likely toxic) of every text; a null text counts as empty."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    return map_texts(documents, id_column, text_column, lambda: lambda text: (shared.value.score(text),), "score double")
+    """The id and `score` (0 to 1, higher: more likely toxic) of every text."""
+    return documents.select(id_column, toxicity_column(documents.sparkSession, model, F.col(text_column)).alias("score"))
