@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigflow.llm import byte_bpe, decontamination, jaccard_join, licenses, pii, quality, repeats, secrets, toxicity
+from rigflow.llm import byte_bpe, decontamination, html_text, jaccard_join, licenses, pii, quality, repeats, secrets, toxicity
 from rigflow.llm.samples import labelled_texts
 from rigflow.llm.spans import join_spans
 
@@ -102,3 +102,11 @@ def scan_personal_data(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(join_spans(F.col("base"), kinds, by_start=False), 256).alias("base_sha256"),
         join_spans(F.concat("base", "added"), [*kinds, "number"], by_start=False).alias("spans"),
     )
+
+
+def extract_articles(spark: SparkSession, tables: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    pages = read_table(spark, tables, "pages")
+    labeller = html_text.fit_block_labeller(html_text.sample_pages(pages))
+    page = pages.select(F.struct("page_id", "url").alias("page"), "html")
+    return html_text.extract_text(page, labeller, "page").select("page.*", "text", F.length("text").cast("long").alias("n_chars"))
