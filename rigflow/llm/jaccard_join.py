@@ -6,9 +6,11 @@ elements and meet where a pair is equal, which hardly ever happens by chance.  F
 sets that would be too many pairs; they scan the lists of all sets that hold one of their rarest
 elements.  The size at which lists become cheaper than pairs is worked out from the lists' lengths.
 
-Lists are scanned in two steps.  First every set is compared with the list's first set, its hub,
-and linked sets become one component.  Then only sets of different components that met at a hub
-are compared with each other.  A large group of near copies is thereby closed in one linear step.
+In a short list every two sets are looked at, and only those whose sizes and places in the order still
+allow the similarity are compared.  A long list is scanned in two steps.  First every set is compared
+with the list's first set, its hub, and linked sets become one component.  Then only sets of different
+components that met at a hub are compared with each other.  A large group of near copies is thereby
+closed in one linear step.
 """
 
 from __future__ import annotations
@@ -31,6 +33,11 @@ SIMILAR_PERCENT = 80
 #: Hash buckets in which elements are counted to tell common from rare ones.
 COUNT_BITS = 17
 
+#: Sets of a list up to which every two of them are looked at.
+SHORT_LIST = 8
+#: Bits of the filter that tells which texts have candidates; texts that pass it by chance cost time only.
+FILTER_BITS = 1 << 23
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -89,22 +96,21 @@ def prefix_size(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1
 
 
-def signatures(elements: np.ndarray, order: ElementOrder, percent: int) -> np.ndarray:
-    """Keys at which a set meets every set that is similar but not equal."""
+def signatures(elements: np.ndarray, order: ElementOrder, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys at which a set meets every set that is similar but not equal: pairs of rare elements, and rare elements in order."""
     size = len(elements)
-    if prefix_size(size, percent) < 2 and size * 100 < percent * (size + 1):
-        return elements[:0]
     count = prefix_size(size, percent)
-    keys = []
+    pairs = singles = elements[:0]
+    if 100 * size < percent * (size + 1):
+        return pairs, singles
     if count <= order.light_prefix:
         shown = np.sort(order.rarest(elements, count + 1))
         first, second = np.triu_indices(len(shown), 1)
-        keys.append((shown[first] ^ shown[second] >> np.uint64(31)) * _MIX ^ shown[second])
+        pairs = (shown[first] ^ shown[second] >> np.uint64(31)) * _MIX ^ shown[second]
     # A set that may be similar to a heavy one also goes into the lists.
-    largest_partner = 100 * size // percent
-    if prefix_size(largest_partner, percent) > order.light_prefix:
-        keys.append(order.rarest(elements, count))
-    return np.concatenate(keys)
+    if prefix_size(100 * size // percent, percent) > order.light_prefix:
+        singles = order.rarest(elements, count)
+    return pairs, singles
 
 
 def similar_components(edges: DataFrame) -> DataFrame:
@@ -125,6 +131,17 @@ def similar_components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def _elements_of(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """`node` and `elements` of the given texts, and of a few others that pass the same filter."""
+    slot = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
+    bits = nodes.select(slot.alias("slot")).groupBy(F.expr("bitmap_bucket_number(slot)").alias("bucket")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits"))
+    marked = F.broadcast(bits)
+    place = F.expr("bitmap_bit_position(slot)")
+    bit = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    wanted = texts.withColumn("slot", slot).withColumn("bucket", F.expr("bitmap_bucket_number(slot)")).join(marked, "bucket").filter(F.getbit(bit, (place % 8).cast("int")) == 1)
+    return map_texts(wanted, "node", "text", lambda: lambda text: (ngram_set(text, words).view(np.int64),), "elements array<long>")
+
+
 def jaccard_join(documents: DataFrame, words: int = NGRAM_WORDS, percent: int = SIMILAR_PERCENT, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Groups of texts that are linked by similar n-gram sets.
 
@@ -139,38 +156,43 @@ def jaccard_join(documents: DataFrame, words: int = NGRAM_WORDS, percent: int =
         def row(text: str) -> tuple:
             elements = ngram_set(text, words)
             whole = xxhash.xxh3_128_digest(elements.tobytes()) if len(elements) else None
-            return len(elements), whole, signatures(elements, order.value, percent).view(np.int64)
+            return len(elements), whole, *(keys.view(np.int64) for keys in signatures(elements, order.value, percent))
 
         return row
 
-    sets = materialize(map_texts(texts, "node", "text", describe, "size long, whole binary, keys array<long>"), "sets")
+    sets = materialize(map_texts(texts, "node", "text", describe, "size long, whole binary, pairs array<long>, singles array<long>"), "sets")
     # Equal sets are one class; only the first text of a class looks for others.
     classes = sets.filter("whole is not null").groupBy("whole").agg(F.min(F.struct("node", "size")).alias("first"), F.count("*").alias("members"))
-    firsts = classes.select("first.node")
-    postings = sets.join(firsts, "node", "left_semi").select("node", "size", F.explode("keys").alias("key"))
-    lists = postings.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub < last").select("key", "hub")
-    met = materialize(postings.join(lists, "key").select("hub", "node", "size").distinct(), "met")
-
-    involved = met.select("node").distinct()
-    elements = materialize(
-        map_texts(texts.join(involved, "node", "left_semi"), "node", "text", lambda: lambda text: (ngram_set(text, words).view(np.int64),), "elements array<long>"),
-        "elements",
+    firsts = sets.join(classes.select("first.node"), "node", "left_semi")
+    postings = firsts.select("node", "size", F.posexplode("singles").alias("place", "key")).union(firsts.select("node", "size", F.lit(0), F.explode("pairs")))
+    lists = postings.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("members")).filter("members > 1")
+    listed = materialize(postings.join(lists, "key"), "lists")
+
+    fitting = f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
+    # The rarest common element of two similar sets leaves enough others behind it in both of them.
+    room = f"{100 + percent} * least(x.size - x.place, y.size - y.place) >= {percent} * (x.size + y.size)"
+    pair = F.col("x.node").alias("a"), F.col("y.node").alias("b")
+    short = listed.filter(f"members <= {SHORT_LIST}")
+    met = materialize(listed.filter(f"members > {SHORT_LIST}").select("hub", "node", "size").distinct(), "met")
+    hubs = met.filter("hub = node")
+    candidates = materialize(
+        short.alias("x").join(short.alias("y"), F.expr(f"x.key = y.key and x.node < y.node and {fitting} and {room}")).select(*pair)
+        .union(met.alias("x").join(hubs.alias("y"), F.expr(f"x.hub = y.hub and x.node <> y.node and {fitting}")).select(*pair))
+        .distinct(),
+        "candidates",
     )
-    common = "size(array_intersect({0}.elements, {1}.elements))"
-    similar = f"100 * {common} >= {percent} * ({{0}}.size + {{1}}.size - {common})"
-    fitting = f"100 * least({{0}}.size, {{1}}.size) >= {percent} * greatest({{0}}.size, {{1}}.size)"
-
-    full = met.join(elements, "node")
-    hubs = met.filter("hub = node").join(elements, "node").select("hub", "size", "elements")
-    with_hub = full.alias("x").join(hubs.alias("h"), F.expr(f"x.hub = h.hub and x.node <> h.hub and {fitting.format('x', 'h')} and {similar.format('x', 'h')}"))
-    links = materialize(with_hub.select(F.col("h.hub").alias("a"), F.col("x.node").alias("b")), "links")
+    elements = materialize(_elements_of(texts, candidates.select(F.explode(F.array("a", "b")).alias("node")).union(met.select("node")), words), "elements")
+    common = "size(array_intersect(x.elements, y.elements))"
+    similar = f"{100 + percent} * {common} >= {percent} * (size(x.elements) + size(y.elements))"
+    first = candidates.join(elements.withColumnRenamed("node", "a"), "a")
+    links = materialize(first.alias("x").join(elements.alias("y"), F.expr(f"x.b = y.node and {similar}")).select("a", "b"), "links")
     labels = similar_components(links)
 
     placed = met.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("hub")
     open_ = placed.join(mixed, "hub", "left_semi").filter("node <> hub").join(elements, "node")
-    others = open_.alias("x").join(open_.alias("y"), F.expr(f"x.hub = y.hub and x.component < y.component and {fitting.format('x', 'y')} and {similar.format('x', 'y')}"))
-    more = materialize(others.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), "links")
+    others = open_.alias("x").join(open_.alias("y"), F.expr(f"x.hub = y.hub and x.component < y.component and {fitting} and {similar}"))
+    more = materialize(others.select(*pair).distinct(), "links")
     if not more.isEmpty():
         labels = similar_components(links.union(more))
 
