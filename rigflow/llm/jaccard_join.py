@@ -132,14 +132,18 @@ def similar_components(edges: DataFrame) -> DataFrame:
 
 
 def _elements_of(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """`node` and `elements` of the given texts, and of a few others that pass the same filter."""
+    """`node` and `elements` of the given texts, and of a few others that pass the same filter.
+
+    Half of each code is enough to compare two sets: among a thousand elements each, one pair in
+    four thousand has a single chance agreement.
+    """
     slot = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
     bits = nodes.select(slot.alias("slot")).groupBy(F.expr("bitmap_bucket_number(slot)").alias("bucket")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits"))
     marked = F.broadcast(bits)
     place = F.expr("bitmap_bit_position(slot)")
     bit = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     wanted = texts.withColumn("slot", slot).withColumn("bucket", F.expr("bitmap_bucket_number(slot)")).join(marked, "bucket").filter(F.getbit(bit, (place % 8).cast("int")) == 1)
-    return map_texts(wanted, "node", "text", lambda: lambda text: (ngram_set(text, words).view(np.int64),), "elements array<long>")
+    return map_texts(wanted, "node", "text", lambda: lambda text: ((ngram_set(text, words) >> np.uint64(32)).astype(np.uint32).view(np.int32),), "elements array<int>")
 
 
 def jaccard_join(documents: DataFrame, words: int = NGRAM_WORDS, percent: int = SIMILAR_PERCENT, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
