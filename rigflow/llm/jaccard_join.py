@@ -78,8 +78,10 @@ class ElementOrder:
         counts = np.zeros(1 << COUNT_BITS, np.int64)
         counts[rows["bucket"]] = rows["elements"]
         # Elements that come alone fill buckets evenly (variance = mean); lists of n elements make the ratio n.
-        rare = counts[counts <= 2 * np.median(counts)]
-        length = 1 + (rare.var() / rare.mean() if rare.any() else 0)
+        # Common elements only lift single buckets above the usual load, so the spread is taken below it.
+        usual = np.median(counts)
+        below = counts[counts < usual]
+        length = max(1.0, float(((below - usual) ** 2).mean() / usual)) if len(below) and usual else 1.0
         # p rare elements make p (p + 1) / 2 pairs with one more, or p lists of that length to scan.
         return ElementOrder(counts, int(2 * length - 1))
 

@@ -27,6 +27,7 @@ SHORTEST_ASSIGNED = 8
 CANDIDATE = r"[A-Za-z0-9+/_-]{24,}"
 ALPHABETS = {
     "hex": "0123456789abcdef",
+    "upper_hex": "0123456789ABCDEF",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "base36": "0123456789abcdefghijklmnopqrstuvwxyz",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",

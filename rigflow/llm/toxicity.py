@@ -24,11 +24,11 @@ PASSAGE_WORDS = 12
 #: How strongly the worst passages outweigh the others in a text's score.
 FOCUS = 1.0
 
-EPOCHS = 12
+UPDATES = 560
 BATCH_TEXTS = 64
-STEP = 1.0
+STEP = 2.0
 #: Gradients below this share of the largest one move their vectors less: an n-gram of a few texts proves little.
-RARE = 0.1
+RARE = 0.03
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BORDER = np.uint64(32)
@@ -106,8 +106,9 @@ def fit_toxicity_model(texts: list[str], labels: list[int], seed: int = 1) -> To
     target = np.array(labels)[order]
     balance = np.where(target == 1, 0.5 / target.mean(), 0.5 / (1 - target.mean()))
     bias, seen, seen_output, seen_bias = -1.0, np.full(BUCKETS, 1e-16), np.full(DIMENSIONS, 1e-16), 1e-16
-    for epoch in range(EPOCHS):
-        step = STEP * (1 - epoch / EPOCHS)
+    epochs = -(-UPDATES // len(batches))
+    for epoch in range(epochs):
+        step = STEP * (1 - epoch / epochs)
         for number, (bucket, weight, passage, owner) in enumerate(batches):
             part = slice(number * BATCH_TEXTS, (number + 1) * BATCH_TEXTS)
             direction = output[:, 1] - output[:, 0]
