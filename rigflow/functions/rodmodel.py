@@ -29,6 +29,8 @@ _GRID = np.unique(
     np.concatenate([np.linspace(-np.pi * 0.999, 0.0, 24), np.linspace(0.0, 4.0, 24), np.geomspace(4.0, 40.0, 16)])
 )
 _GOLDEN_STEPS = 40
+# The grid doubles its range this often for rows whose best value lies on its edge.
+_WIDENINGS = 7
 
 
 def model_column(x: Column, t_s: Column, q_s: Column, h_a: Column, k: Column, model: RodModel = RIG_MODEL) -> Column:
@@ -138,14 +140,20 @@ def fit_rod_model(
         u = v / z_scale[:, None] if np.ndim(v) == 2 else v / z_scale
         return u * np.abs(u)
 
-    # Coarse search of the profile over the grid.
-    grid = np.broadcast_to(_GRID, (rows, _GRID.size))
-    lam_grid = lam_of(grid)
-    _, _, sse = _profile(x0[:, None, :], y0[:, None, :], w0[:, None, :], k[:, None, None], lam_grid[..., None], model)
-    best = np.argmin(sse, axis=1)
-    interior = (best > 0) & (best < _GRID.size - 1) & np.isfinite(sse[np.arange(rows), best])
-    lo = _GRID[np.clip(best - 1, 0, _GRID.size - 1)]
-    hi = _GRID[np.clip(best + 1, 0, _GRID.size - 1)]
+    # Coarse search of the profile over the grid, widened until the minimum lies inside it.
+    lo, hi, interior = np.zeros(rows), np.ones(rows), np.zeros(rows, dtype=bool)
+    grid, left = _GRID, np.arange(rows)
+    for _ in range(_WIDENINGS):
+        u = grid / z_scale[left, None]
+        _, _, sse = _profile(x0[left, None, :], y0[left, None, :], w0[left, None, :], k[left, None, None], (u * np.abs(u))[..., None], model)
+        best = np.argmin(np.where(np.isfinite(sse), sse, np.inf), axis=1)
+        interior[left] = (best > 0) & (best < grid.size - 1) & np.isfinite(sse[np.arange(len(left)), best])
+        lo[left], hi[left] = grid[np.maximum(best - 1, 0)], grid[np.minimum(best + 1, grid.size - 1)]
+        left = left[ok[left] & ~interior[left]]
+        if not len(left):
+            break
+        below = np.linspace(2 * grid[0], grid[0], int(-grid[0] * 8))
+        grid = np.unique(np.concatenate([below, grid, np.geomspace(grid[-1], 2 * grid[-1], 8)]))
 
     # Golden-section refinement within the neighbouring grid cells.
     ratio = (np.sqrt(5.0) - 1.0) / 2.0

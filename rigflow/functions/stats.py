@@ -1,73 +1,34 @@
-"""Student t quantile, computed once on the Spark driver for confidence intervals."""
+"""Half-width multipliers of confidence intervals, from Student's t distribution."""
 
 from __future__ import annotations
 
 import math
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def regularized_beta(a: float, b: float, x: float) -> float:
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
-
-
-def student_t_cdf(t: float, dof: float) -> float:
-    x = dof / (dof + t * t)
-    tail = 0.5 * regularized_beta(dof / 2.0, 0.5, x)
-    return 1.0 - tail if t >= 0 else tail
-
-
-def student_t_quantile(p: float, dof: float) -> float:
-    """Quantile of Student's t distribution by bisection on its CDF."""
-    if not 0.0 < p < 1.0:
-        raise ValueError("p must lie strictly between 0 and 1")
-    if p < 0.5:
-        return -student_t_quantile(1.0 - p, dof)
-    lo, hi = 0.0, 1.0
-    while student_t_cdf(hi, dof) < p:
-        hi *= 2.0
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if student_t_cdf(mid, dof) < p:
-            lo = mid
-        else:
-            hi = mid
-    return 0.5 * (lo + hi)
-
-
-def two_sided_t(confidence: float, dof: float) -> float:
-    """Half-width multiplier of a two-sided ``confidence`` interval."""
-    return student_t_quantile(0.5 + confidence / 2.0, dof)
+def central_share(t: float, dof: int) -> float:
+    """Probability that a t-distributed value lies between -t and t.
+
+    For whole degrees of freedom this is a finite series in the angle atan(t / sqrt(dof)).
+    """
+    angle = math.atan(t / math.sqrt(dof))
+    odd = dof % 2
+    term = math.cos(angle) if odd else 1.0
+    series = 0.0
+    for power in range(odd, dof - 1, 2):
+        series += term
+        term *= math.cos(angle) ** 2 * (power + 1) / (power + 2)
+    series *= math.sin(angle)
+    return (angle + series) * 2 / math.pi if odd else series
+
+
+def two_sided_t(confidence: float, dof: int) -> float:
+    """Multiplier of a two-sided ``confidence`` interval with whole degrees of freedom."""
+    if not 0.0 < confidence < 1.0 or dof < 1 or dof != int(dof):
+        raise ValueError("confidence must lie strictly between 0 and 1, and dof must be a positive whole number")
+    dof = int(dof)
+    low, high = 0.0, 1.0
+    while central_share(high, dof) < confidence:
+        low, high = high, 2 * high
+    while low < (middle := (low + high) / 2) < high:
+        low, high = (middle, high) if central_share(middle, dof) < confidence else (low, middle)
+    return high

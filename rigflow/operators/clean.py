@@ -48,6 +48,18 @@ def tail_per_run(
     return records.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") <= n).drop("__rn")
 
 
+def clean_tail_per_run(readings: DataFrame, n: int = FIT.records) -> DataFrame:
+    """The last ``n`` clean records of each run, straight from logged records with copies.
+
+    Copies share their line, so the limit counts lines (``dense_rank``).  It is planned as a window
+    group limit before the shuffle: of a full record set only the tails and their copies are
+    shuffled, and the copies are removed among them without another shuffle.
+    """
+    w = Window.partitionBy("run_id").orderBy(F.col("line_no").desc())
+    ranked = nan_to_null(readings).filter(~is_empty_record()).withColumn("__line", F.dense_rank().over(w))
+    return ranked.filter(F.col("__line") <= n).drop("__line").dropDuplicates(["run_id", "line_no"])
+
+
 def head_per_run(
     records: DataFrame,
     n: int,

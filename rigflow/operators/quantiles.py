@@ -103,6 +103,8 @@ def exact_percentiles(
         picked = ranked.filter((rank == lo_rank) | (rank == hi_rank)).groupBy(*group).agg(
             F.min("__v").alias("__a"), F.max("__v").alias("__b"), F.first(h - F.floor(h)).alias("__f")
         )
-        value_q = (F.col("__a") + (F.col("__b") - F.col("__a")) * F.col("__f")).alias(names[i])
+        between = F.col("__a") + (F.col("__b") - F.col("__a")) * F.col("__f")
+        # Equal neighbours are the answer themselves; for infinities their difference would not be a number.
+        value_q = F.when(F.col("__a") == F.col("__b"), F.col("__a")).otherwise(between).alias(names[i])
         result = result.join(picked.select(*group, value_q), group, "left")
     return result

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigflow.operators.aggregate import RUN_COLUMNS, describe_per_run as describe_runs, label_units as label_long, run_summary
-from rigflow.operators.clean import drop_empty_records as drop_empty, select_by_role as project_role, tail_per_run as tails
+from rigflow.operators.clean import clean_tail_per_run, drop_empty_records as drop_empty, select_by_role as project_role
 from rigflow.operators.dimension import (
     assign_uncertainty as sensor_uncertainty,
     attach_sensor_geometry as trial_geometry,
@@ -59,7 +59,7 @@ def clean_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_tails(spark: SparkSession, base_dir: str) -> DataFrame:
     """The last nine clean records of every run, in file order."""
-    return tails(clean_records(spark, base_dir))
+    return clean_tail_per_run(readings(spark, base_dir))
 
 
 def repaired_tails(spark: SparkSession, base_dir: str, scope: list[str] = TRIAL_SCOPE) -> DataFrame:

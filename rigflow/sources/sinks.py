@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rigflow.sources.stage_csv import LOSSLESS
 from rigflow.spec import DISPLAY_NAMES, PLOT_ROLES, RESULT_COLUMNS, UNITS
 
 EXPORT_KEYS = ["trial_id", "run_start", "run_id"]
@@ -63,6 +64,6 @@ def write_export(export: DataFrame, path: str, mode: str = "overwrite") -> None:
     and its plot-role letters to ``<path>_plot_roles``."""
     keys = [f"__key_{k}" for k in EXPORT_KEYS]
     ordered = export.orderBy("section", *keys).drop("section", *keys)
-    ordered.write.mode(mode).option("header", False).option("nullValue", "").option("emptyValue", "").csv(path)
+    ordered.write.mode(mode).options(**LOSSLESS, nullValue="", emptyValue='""').option("header", False).csv(path)
     roles = export.sparkSession.createDataFrame([(plot_roles(ordered.columns),)], "value string")
     roles.coalesce(1).write.mode(mode).text(path.rstrip("/") + "_plot_roles")

@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from rigflow.operators.aggregate import run_summary
-from rigflow.operators.clean import drop_empty_records, is_empty_record, nan_to_null, tail_per_run
+from rigflow.operators.clean import clean_tail_per_run, drop_empty_records, is_empty_record, nan_to_null
 from rigflow.operators.properties import add_record_properties
 from rigflow.operators.quality import validate_ranges
 from rigflow.operators.repair import repair_forward_fill
@@ -226,7 +226,7 @@ def stream_results(
             F.col("trial_bucket").isin(buckets)
         )
         records = stored.drop("trial_bucket", tables.BATCH).join(touched, "trial_id", "left_semi")
-        repaired = repair_forward_fill(tail_per_run(drop_empty_records(records)), scope=["trial_id"])
+        repaired = repair_forward_fill(clean_tail_per_run(records), scope=["trial_id"])
         summary = run_summary(add_record_properties(repaired, conductivity))
         # The fitted runs of this batch are reused within it only: persisted,
         # then released once the batch is written.

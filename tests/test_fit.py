@@ -25,7 +25,7 @@ def test_fixture_run_matches_known_fit():
     assert res["h_a"][0] == pytest.approx(2.364, abs=0.01)
 
 
-@pytest.mark.parametrize("h_a", [-40.0, -5.0, 0.0, 1e-9, 3.0, 25.0, 80.0])
+@pytest.mark.parametrize("h_a", [-2500.0, -40.0, -5.0, 0.0, 1e-9, 3.0, 25.0, 80.0])
 def test_planted_parameters_are_recovered(h_a):
     ts, qs, k = 103.0, 18.0, 391.0
     _, _, t = _model_values(ROD_R[None, :], np.array([k]), np.array([ts]), np.array([qs]), np.array([h_a]), RIG_MODEL)

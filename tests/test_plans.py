@@ -40,6 +40,9 @@ def test_global_repair_gathers_only_day_summaries(spark, sf_small):
 def test_tail_limits_before_the_shuffle(spark, sf_small):
     text = plan(rig.tail_per_run(spark, sf_small))
     assert "WindowGroupLimit" in text
+    # Operators are listed from the last to the first: the only shuffle comes after a first limit.
+    assert text.count("Exchange hashpartitioning") == 1
+    assert text.index("Exchange hashpartitioning") < text.rindex("WindowGroupLimit")
 
 
 def test_filters_reach_the_scan(spark, sf_small):

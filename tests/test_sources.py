@@ -180,3 +180,11 @@ def test_log_and_literature_folders_read_like_tables(spark, sf_small, tmp_dir):
     assert {tuple(r) for r in f_df.select("paper_dir", "fig_dir", "meta_toml", "project_json").collect()} == {
         (f["paper_dir"], f["fig_dir"], f["meta_toml"], f["project_json"]) for f in figures
     }
+
+
+def test_stage_csv_keeps_every_text(spark, tmp_dir):
+    texts = [" paste", "Epoxy ", "", None, 'a "quoted" word', "two\nlines", "a,b", "back\\slash", '"', "\t"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    write_stage_csv(df, f"{tmp_dir}/texts")
+    back = read_stage_csv(spark, f"{tmp_dir}/texts", [("text", "string"), ("id", "bigint")])
+    assert {row["id"]: row["text"] for row in back.collect()} == dict(enumerate(texts))
