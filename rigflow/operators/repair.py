@@ -49,13 +49,17 @@ def repair_forward_fill(
 
 
 def repair_report(records: DataFrame, scope: list[str] = ["trial_id"], rules: list[tuple[str, float, float]] = RANGE_RULES) -> DataFrame:
-    """Per checked column: values that needed repair, and how many of them stayed missing after it."""
-    repaired = repair_forward_fill(records, scope, rules)
-    needed = records.select("run_id", "line_no", *[(~in_range(lo, hi)(F.col(c))).alias(f"{c}__bad") for c, lo, hi in rules])
-    joined = repaired.join(needed, ["run_id", "line_no"])
-    counts = joined.agg(
-        *[F.count_if(F.col(f"{c}__bad")).alias(f"{c}__n") for c, _, _ in rules],
-        *[F.count_if(F.col(f"{c}__bad") & F.col(c).isNull()).alias(f"{c}__left") for c, _, _ in rules],
-    )
-    stack = ", ".join(f"'{c}', `{c}__n`, `{c}__left`" for c, _, _ in rules)
-    return counts.selectExpr(f"stack({len(rules)}, {stack}) as (column, n_repaired, n_unfilled)")
+    """Per checked column: how many values an earlier valid one replaced, and how many stayed missing.
+
+    Every valid value stays as it is, so a column's repaired values are those valid after the repair
+    but not before it.  Both counts are 0 for a column that needed nothing, and for no records at all.
+    """
+    after = repair_forward_fill(records, scope, rules)
+    stack = ", ".join(f"'{c}', `{c}`, n - `{c}`" for c, _, _ in rules)
+
+    def count_valid(table: DataFrame) -> DataFrame:
+        counts = table.agg(F.count("*").alias("n"), *[F.count_if(in_range(lo, hi)(F.col(c))).alias(c) for c, lo, hi in rules])
+        return counts.selectExpr(f"stack({len(rules)}, {stack}) as (column, n_valid, n_missing)")
+
+    before = count_valid(records).select("column", F.col("n_valid").alias("n_before"))
+    return count_valid(after).join(before, "column").select("column", (F.col("n_valid") - F.col("n_before")).alias("n_replaced"), "n_missing")

@@ -44,10 +44,16 @@ def run_results(spark: SparkSession, tables: str, out: str) -> None:
         os.path.join(out, "trial_key_problems")
     )
     repair_report(rig.run_tails(spark, tables)).write.mode("overwrite").parquet(os.path.join(out, "repair_report"))
+    quality.validate_ranges(rig.clean_records(spark, tables)).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     results = materialize(rig.boiling_curve(spark, tables))
     results.write.mode("overwrite").parquet(os.path.join(out, "results"))
     write_stage_csv(results, os.path.join(out, "results_csv"), mode="overwrite")
-    rig.results_failing_validation(results).write.mode("overwrite").parquet(os.path.join(out, "results_validation"))
+    rig.failing_results(results).write.mode("overwrite").parquet(os.path.join(out, "results_validation"))
+
+
+def run_parity(spark: SparkSession, tables: str, out: str) -> None:
+    """Write the results table in the layout of the legacy tool, to compare old and new outputs."""
+    rig.boiling_curve_parity(spark, tables).write.mode("overwrite").parquet(os.path.join(out, "results_parity"))
 
 
 def run_runs(spark: SparkSession, logs: str, tables: str, out: str) -> None:
@@ -76,7 +82,7 @@ def run_literature(spark: SparkSession, papers_dir: str, out: str) -> None:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="rigflow", description="Batch jobs of the rig analytics.")
-    parser.add_argument("job", choices=["results", "runs", "steps", "metrics", "export", "literature", "layout"])
+    parser.add_argument("job", choices=["results", "parity", "runs", "steps", "metrics", "export", "literature", "layout"])
     parser.add_argument("--tables")
     parser.add_argument("--logs")
     parser.add_argument("--papers")
@@ -88,6 +94,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     if args.job == "results":
         run_results(spark, args.tables, args.out)
+    elif args.job == "parity":
+        run_parity(spark, args.tables, args.out)
     elif args.job == "runs":
         run_runs(spark, args.logs, args.tables, args.out)
     elif args.job == "steps":

@@ -28,11 +28,11 @@ from rigflow.operators.properties import (
     add_saturation_temperature,
     add_water_mean,
 )
-from rigflow.operators.repair import repair_forward_fill as forward_fill
+from rigflow.operators.repair import repair_forward_fill as forward_fill, repair_report as report_repairs
 from rigflow.operators.uncertainty import confidence_interval as sensor_ci
 from rigflow.session import materialize, read_table
 from rigflow.functions.thermo import KELVIN_OFFSET
-from rigflow.spec import MEASURES, READINGS_SCHEMA, RESULT_COLUMNS, ROD_TEMPERATURES, WATER_SENSORS
+from rigflow.spec import MEASURES, RANGE_RULES, READINGS_SCHEMA, RESULT_COLUMNS, ROD_TEMPERATURES, WATER_SENSORS
 
 TRIAL_SCOPE = ["trial_id"]
 GLOBAL_SCOPE: list[str] = []
@@ -146,9 +146,28 @@ def boiling_curve_parity(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def results_failing_validation(results: DataFrame, limit: float = 1.6) -> DataFrame:
-    """Runs whose mean water-temperature disagreement is not below ``limit``."""
-    return results.filter(~(F.col("T_w_diff") < F.lit(limit))).select("run_id", "trial_id", "run_start", "T_w_diff")
+def failing_results(results: DataFrame, limit: float = 1.6) -> DataFrame:
+    """Runs whose results lack a required value, hold one out of range, or disagree on the water temperature.
+
+    ``failed`` names the columns that fail.  Mean water temperatures may disagree by less than ``limit``.
+    """
+    required = ["T_0", "T_1", "T_2", "T_3", "T_4", "T_5", "T_w1", "T_w2", "T_w3", "P", "T_w", "T_w_diff"]
+    holds = {column: F.col(column).isNotNull() & ~F.isnan(column) for column in required}
+    for column, low, high in RANGE_RULES:
+        holds[column] = holds[column] & F.col(column).between(low, high)
+    holds["T_w_diff"] = holds["T_w_diff"] & (F.col("T_w_diff") < limit)
+    failed = F.array_compact(F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(column)) for column, ok in holds.items()]))
+    return results.select("run_id", "trial_id", "run_start", failed.alias("failed"), "T_w_diff").filter(F.size("failed") > 0)
+
+
+def results_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The output check of the results job."""
+    return failing_results(boiling_curve(spark, base_dir))
+
+
+def repair_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per checked column, how many tail values the forward fill replaced and how many stayed missing."""
+    return report_repairs(run_tails(spark, base_dir))
 
 
 # ---- per-record queries -------------------------------------------------------------
