@@ -2,14 +2,21 @@
 
 All suffixes are put into groups by most-significant-digit passes, no deeper than the given
 length; groups that are left with one suffix after a pass go no further, and the groups of two or
-more after the last pass are exactly the repeated strings.  The digits are wide and content-defined.
-The first is the smallest fingerprint of half-length strings inside a suffix's window: it stays the
-same over about a hundred neighbouring suffixes, so the first pass handles them as one row.  The
-last digit is the fingerprint of the whole window.
+more after the last pass are exactly the repeated strings.  Neighbouring suffixes move through the
+passes together for as long as possible:
+
+1. The first digit is a fingerprint of half the length, taken at the suffix's anchor: the place after
+   its start, and within its window, where that fingerprint is smallest.  About a hundred neighbours share it.
+2. The second digit is a fingerprint of what the windows of up to sixteen neighbours (a block) have in
+   common.  Blocks are counted from the anchor, so equal windows lie at the same place of their blocks.
+3. The last digits are the few bytes before and after that common part.  Where blocks agree in all of
+   them, all their windows are repeated.  Only the others, at the ends of repeated passages, are taken
+   apart into single windows.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +30,8 @@ from rigflow.session import materialize
 
 #: Bytes of a string that may not be repeated.
 REPEAT_BYTES = 400
+#: Neighbouring windows that are compared as one.
+BLOCK_WINDOWS = 16
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -61,75 +70,124 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[width - 1 : width - 1 + count])
 
 
-def first_digits(prints: Fingerprints, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first digit of every suffix that is long enough, and the half-length fingerprints it was taken from."""
+def find_anchors(prints: Fingerprints, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of every suffix that is long enough, and the first digits by anchor.
+
+    Of equally small fingerprints the first one counts; the upper halves decide.
+    """
     half = prints.of_length(length // 2)
-    return _smallest(half, length - length // 2 + 1), half
+    ranked = half >> np.uint64(32) << np.uint64(32) | np.arange(len(half), dtype=np.uint64)
+    return (_smallest(ranked, length - length // 2 + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64), half
 
 
-def _digit_places(length: int):
-    def digits(text: str) -> tuple:
+def _describe(length: int):
+    def row(text: str) -> tuple:
         data = text.encode()
-        if len(data) < length:
-            return (None,)
-        first, half = first_digits(Fingerprints(data), length)
-        found = np.unique(first[np.flatnonzero(np.diff(first, prepend=~first[:1]))])
-        place = np.minimum(np.searchsorted(found, half), len(found) - 1)
-        places = np.bincount(place[found[place] == half], minlength=len(found))
-        return ([{"digit": digit, "places": count} for digit, count in zip(found.view(np.int64).tolist(), places.tolist())],)
+        anchors, half = find_anchors(Fingerprints(data), length)
+        digits, places = np.unique(half[np.unique(anchors)].view(np.int64), return_counts=True)
+        return len(data), hashlib.sha256(data).digest(), [{"digit": digit, "places": count} for digit, count in zip(digits.tolist(), places.tolist())]
+
+    return row
+
+
+def find_blocks(data: bytes, wanted: np.ndarray, length: int) -> tuple[list[tuple], list[tuple]]:
+    """Blocks of windows whose first digit is among some sorted ones: first window, common part, bytes before and after it, places.
+
+    Equal blocks of one text are one row, with the number of their places; the spans of all but the
+    first place come second.
+    """
+    prints = Fingerprints(data)
+    anchors, half = find_anchors(prints, length)
+    digits = half[anchors]
+    starts = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, digits), len(wanted) - 1)] == digits)
+    windows = block_windows(length)
+    starts = np.unique(starts - (starts - anchors[starts]) % windows)
+    margin = windows - 1
+    common = prints.of_length(length - margin)[starts + margin].view(np.int64)
+    found: dict[tuple, list[int]] = {}
+    for start, core in zip(starts.tolist(), common.tolist()):
+        found.setdefault((core, data[max(0, start) : start + margin], data[start + length : start + length + margin]), []).append(start)
+    rows = [(places[0], *digits, len(places)) for digits, places in found.items()]
+    known = [(start + margin - len(before), start + length + len(after)) for (_, before, after), places in found.items() for start in places[1:]]
+    return rows, known
+
 
-    return digits
+def block_windows(length: int) -> int:
+    return max(1, min(BLOCK_WINDOWS, length // 2))
 
 
-def _merge_starts(starts: np.ndarray, length: int) -> list[dict]:
-    """Spans covered by strings of one length at sorted starts."""
-    if not len(starts):
-        return []
-    breaks = np.flatnonzero(np.diff(starts) > length)
-    begin = starts[np.concatenate([[0], breaks + 1])]
-    end = starts[np.concatenate([breaks, [len(starts) - 1]])] + length
-    return [{"start": a, "end": b} for a, b in zip(begin.tolist(), end.tolist())]
+def merge_spans(column: pd.Series) -> pd.Series:
+    """Overlapping and touching spans joined, in order."""
+
+    def merge(spans) -> list[dict]:
+        merged: list[dict] = []
+        for start, end in sorted((span["start"], span["end"]) for span in spans):
+            if merged and start <= merged[-1]["end"]:
+                merged[-1]["end"] = max(end, merged[-1]["end"])
+            else:
+                merged.append({"start": start, "end": end})
+        return merged
+
+    return column.map(merge)
 
 
 def find_repeats(documents: DataFrame, length: int = REPEAT_BYTES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """`spans` of bytes (from, to) of each text that lie in a string of `length` bytes that also starts elsewhere.
 
     Elsewhere is any other place in any text, the same text included; spans are merged and in order.
-    Columns: the id and spans (null where nothing is repeated).  Ids must be distinct.
+    Columns: the id and spans; texts without repeated strings have no row.  Ids must be distinct.
     """
-    texts = documents.select(F.col(id_column).alias("node"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    long_texts = texts.filter(F.octet_length("text") >= length)
+    texts = documents.select(F.col(id_column).alias("node"), F.col(text_column).alias("text")).filter(F.octet_length("text") >= length)
+    described = materialize(map_texts(texts, "node", "text", lambda: _describe(length), "size long, whole binary, digits array<struct<digit: bigint, places: bigint>>"), "digits")
     # Equal texts are repeated as a whole; one of them stands for all in the search.
-    classes = materialize(long_texts.groupBy(F.sha2("text", 256).alias("whole")).agg(F.min("node").alias("node"), F.count("*").alias("copies")), "classes")
-    single = long_texts.join(classes.select("node"), "node", "left_semi")
+    classes = materialize(described.groupBy("whole").agg(F.min("node").alias("node"), F.count("*").alias("copies")), "classes")
 
-    digits = materialize(map_texts(single, "node", "text", lambda: _digit_places(length), "digits array<struct<digit: bigint, places: bigint>>").select("node", F.inline("digits")), "digits")
+    digits = described.join(classes.select("node"), "node", "left_semi").select("node", F.inline("digits"))
     shared = digits.groupBy("digit").agg(F.sum("places").alias("places")).filter("places > 1").select("digit")
     open_ = digits.join(shared, "digit", "left_semi").groupBy("node").agg(F.collect_list("digit").alias("open"))
+    kind = texts.schema["node"].dataType.simpleString()
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for node, text, wanted in zip(batch.column(0), batch.column(1), batch.column(2)):
-                prints = Fingerprints(text.as_py().encode())
-                first, _ = first_digits(prints, length)
-                wanted = np.sort(wanted.values.to_numpy().view(np.uint64))
-                place = np.minimum(np.searchsorted(wanted, first), len(wanted) - 1)
-                start = np.flatnonzero(wanted[place] == first)
-                node = pa.array([node.as_py()], batch.column(0).type).take(pa.array(np.zeros(len(start), np.int64)))
-                yield pa.RecordBatch.from_arrays([node, pa.array(start.astype(np.int32)), pa.array(prints.of_length(length)[start].view(np.int64))], ["node", "start", "print"])
-
-    kind = texts.schema["node"].dataType.simpleString()
-    suffixes = materialize(single.join(open_, "node").mapInArrow(windows, f"node {kind}, start int, print bigint"), "suffixes")
-    repeated = suffixes.groupBy("print").agg(F.count("*").alias("places")).filter("places > 1").select("print")
-    starts = suffixes.join(repeated, "print", "left_semi").groupBy("node").agg(F.collect_list("start").alias("starts"))
-
-    @F.pandas_udf("array<struct<start: bigint, end: bigint>>")
-    def spans(column: pd.Series) -> pd.Series:
-        return column.map(lambda values: _merge_starts(np.sort(values.astype(np.int64)), length))
-
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.octet_length("text").cast("long").alias("end")))
-    copied = long_texts.withColumn("whole", F.sha2("text", 256)).join(classes.filter("copies > 1").select("whole"), "whole", "left_semi").select("node", whole.alias("spans"))
-    partly = starts.join(classes.filter("copies = 1").select("node"), "node", "left_semi").select("node", spans("starts").alias("spans"))
+                rows, known = find_blocks(text.as_py().encode(), np.sort(wanted.values.to_numpy().view(np.uint64)), length)
+                spans = [{"start": start, "end": end} for start, end in known]
+                first, core, before, after, places = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([node.as_py()] * len(rows), batch.column(0).type), pa.array(first, pa.int64()), pa.array(core, pa.int64()),
+                        pa.array(before, pa.binary()), pa.array(after, pa.binary()), pa.array(places, pa.int64()),
+                        pa.array([spans] + [None] * (len(rows) - 1), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+                    ],
+                    ["node", "first", "core", "before", "after", "places", "known"],
+                )
+
+    found = materialize(
+        texts.join(open_, "node").select("node", "text", "open").mapInArrow(blocks, f"node {kind}, first long, core long, before binary, after binary, places long, known array<struct<start: bigint, end: bigint>>"),
+        "blocks",
+    )
+    key = ["core", "before", "after"]
+    equal = materialize(found.groupBy(key).agg(F.sum("places").alias("places"), F.min(F.struct("node", "first")).alias("one")), "equal-blocks")
+    margin = block_windows(length) - 1
+    span = F.expr(f"first + {margin} - length(before)").alias("start"), F.expr(f"first + {length} + length(after)").alias("end")
+    in_blocks = found.join(equal.filter("places > 1").select(key), key, "left_semi").select("node", *span)
+
+    # Blocks with the same common part that differ around it may still share some of their windows.
+    mixed = equal.groupBy("core").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("core")
+    windows = (
+        equal.join(mixed, "core", "left_semi")
+        .select("*", F.explode(F.sequence(F.lit(0), F.lit(margin))).alias("step"))
+        .filter(f"length(before) >= {margin} - step and length(after) >= step")
+        .select("core", F.expr(f"substring(before, length(before) - {margin} + step + 1, {margin} - step)").alias("before"), F.expr("substring(after, 1, step)").alias("after"), "places", "one.node", (F.col("one.first") + F.col("step")).alias("start"))
+    )
+    repeated = windows.groupBy(key).agg(F.count("*").alias("kinds")).filter("kinds > 1").select(key)
+    in_windows = windows.filter("places = 1").join(repeated, key, "left_semi").select("node", "start", (F.col("start") + length).alias("end"))
+
+    merge = F.pandas_udf(merge_spans, "array<struct<start: bigint, end: bigint>>")
+    spans = found.select("node", F.inline("known")).unionAll(in_blocks).unionAll(in_windows)
+    partly = spans.groupBy("node").agg(F.collect_list(F.struct("start", "end")).alias("spans")).join(classes.filter("copies = 1").select("node"), "node", "left_semi").select("node", merge("spans").alias("spans"))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("end")))
+    copied = described.join(classes.filter("copies > 1").select("whole"), "whole", "left_semi").select("node", whole.alias("spans"))
     return copied.unionAll(partly).withColumnRenamed("node", id_column)
 
 
