@@ -11,6 +11,10 @@ allow the similarity are compared.  A long list is scanned in two steps.  First
 with the list's first set, its hub, and linked sets become one component.  Then only sets of different
 components that met at a hub are compared with each other.  A large group of near copies is thereby
 closed in one linear step.
+
+Sets are compared by a short parity sketch before their elements are looked at.  Each bit tells whether an
+odd number of elements fell on it, so two sketches never differ in more bits than their sets differ in
+elements: no similar pair is lost, and nearly all others go without their elements being moved.
 """
 
 from __future__ import annotations
@@ -38,6 +42,9 @@ SHORT_LIST = 8
 #: Bits of the filter that tells which texts have candidates; texts that pass it by chance cost time only.
 FILTER_BITS = 1 << 23
 
+#: Bits of a parity sketch.  Sets of several thousand elements and more mostly pass it and are told apart by their elements.
+PARITY_BITS = 2048
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -93,6 +100,12 @@ def _bucket(elements: np.ndarray) -> np.ndarray:
     return (elements >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
 
+def parity_sketch(elements: np.ndarray) -> np.ndarray:
+    """For every bit, whether an odd number of elements fell on it."""
+    counts = np.bincount((elements & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def prefix_size(size: int, percent: int) -> int:
     """How many of its rarest elements a set must show so that every similar set shares at least one."""
     return size - -(-percent * size // 100) + 1
@@ -148,6 +161,14 @@ def _elements_of(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     return map_texts(wanted, "node", "text", lambda: lambda text: ((ngram_set(text, words) >> np.uint64(32)).astype(np.uint32).view(np.int32),), "elements array<int>")
 
 
+def _similar_pairs(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those pairs `a`, `b` of texts whose sets are similar, compared by all their elements."""
+    elements = materialize(_elements_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")), words), "elements")
+    similar = f"{100 + percent} * size(array_intersect(x.elements, y.elements)) >= {percent} * (size(x.elements) + size(y.elements))"
+    first = pairs.join(elements.withColumnRenamed("node", "a"), "a")
+    return materialize(first.alias("x").join(elements.alias("y"), F.expr(f"x.b = y.node and {similar}")).select("a", "b"), "links")
+
+
 def jaccard_join(documents: DataFrame, words: int = NGRAM_WORDS, percent: int = SIMILAR_PERCENT, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Groups of texts that are linked by similar n-gram sets.
 
@@ -162,11 +183,11 @@ def jaccard_join(documents: DataFrame, words: int = NGRAM_WORDS, percent: int =
         def row(text: str) -> tuple:
             elements = ngram_set(text, words)
             whole = xxhash.xxh3_128_digest(elements.tobytes()) if len(elements) else None
-            return len(elements), whole, *(keys.view(np.int64) for keys in signatures(elements, order.value, percent))
+            return len(elements), whole, parity_sketch(elements), *(keys.view(np.int64) for keys in signatures(elements, order.value, percent))
 
         return row
 
-    sets = materialize(map_texts(texts, "node", "text", describe, "size long, whole binary, pairs array<long>, singles array<long>"), "sets")
+    sets = materialize(map_texts(texts, "node", "text", describe, "size long, whole binary, parity array<long>, pairs array<long>, singles array<long>"), "sets")
     # Equal sets are one class; only the first text of a class looks for others.
     classes = sets.filter("whole is not null").groupBy("whole").agg(F.min(F.struct("node", "size")).alias("first"), F.count("*").alias("members"))
     firsts = sets.join(classes.select("first.node"), "node", "left_semi")
@@ -187,20 +208,21 @@ def jaccard_join(documents: DataFrame, words: int = NGRAM_WORDS, percent: int =
         .distinct(),
         "candidates",
     )
-    elements = materialize(_elements_of(texts, candidates.select(F.explode(F.array("a", "b")).alias("node")).union(met.select("node")), words), "elements")
-    common = "size(array_intersect(x.elements, y.elements))"
-    similar = f"{100 + percent} * {common} >= {percent} * (size(x.elements) + size(y.elements))"
-    first = candidates.join(elements.withColumnRenamed("node", "a"), "a")
-    links = materialize(first.alias("x").join(elements.alias("y"), F.expr(f"x.b = y.node and {similar}")).select("a", "b"), "links")
+    sketches = sets.select("node", "size", "parity")
+    differing = " + ".join(f"bit_count(x.parity[{k}] ^ y.parity[{k}])" for k in range(PARITY_BITS // 64))
+    near = f"{100 + percent} * ({differing}) <= {100 - percent} * (x.size + y.size)"
+    first = candidates.join(sketches.withColumnRenamed("node", "a"), "a")
+    close = materialize(first.alias("x").join(sketches.alias("y"), F.expr(f"x.b = y.node and {near}")).select("a", "b"), "close")
+    links = _similar_pairs(texts, close, words, percent)
     labels = similar_components(links)
 
     placed = met.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("hub")
-    open_ = placed.join(mixed, "hub", "left_semi").filter("node <> hub").join(elements, "node")
-    others = open_.alias("x").join(open_.alias("y"), F.expr(f"x.hub = y.hub and x.component < y.component and {fitting} and {similar}"))
-    more = materialize(others.select(*pair).distinct(), "links")
-    if not more.isEmpty():
-        labels = similar_components(links.union(more))
+    open_ = placed.join(mixed, "hub", "left_semi").filter("node <> hub").select("hub", "node", "component").join(sketches, "node")
+    others = open_.alias("x").join(open_.alias("y"), F.expr(f"x.hub = y.hub and x.component < y.component and {fitting} and {near}"))
+    others = materialize(others.select(*pair).distinct(), "close")
+    if not others.isEmpty():
+        labels = similar_components(links.union(_similar_pairs(texts, others, words, percent)))
 
     of_class = classes.join(labels, F.col("first.node") == labels["node"], "left").select("whole", F.coalesce("component", "first.node").alias("component_id"))
     alone = sets.filter("whole is null").select(F.col("node").alias(id_column), F.col("size").alias("n_shingles"), F.col("node").alias("component_id"))
