@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +53,8 @@ _LABELERS = {
 #: Share of personal numbers assumed at the start, and the chance from which a number is reported.
 PRIOR = 0.1
 REPORT_FROM = 0.5
+#: Weight of the squared factors of the final classifier against the loss summed over all numbers.
+PENALTY = 0.001
 
 
 def estimate_reliabilities(counts: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
@@ -72,24 +75,39 @@ def estimate_reliabilities(counts: dict[tuple[int, ...], int], rounds: int = 50)
                     # A labeler is taken to be right more often than wrong until the counts say otherwise.
                     usual[kind, labeler, vote] = (seen + (2 if vote == 2 - kind else 1)) / (weight[kind] + 4)
         for votes in counts:
-            odds = math.log(share / (1 - share)) + sum(math.log(usual[1, labeler, vote] / usual[0, labeler, vote]) for labeler, vote in enumerate(votes))
+            # Only a vote for personal raises the chance; else a crowd of numbers voted down could pass for the personal ones.
+            evidence = [(vote, math.log(usual[1, labeler, vote] / usual[0, labeler, vote])) for labeler, vote in enumerate(votes)]
+            odds = math.log(share / (1 - share)) + sum(max(0, ratio) if vote == 1 else min(0, ratio) for vote, ratio in evidence)
             chance[votes] = 1 / (1 + math.exp(-max(-30, min(30, odds))))
     return chance
 
 
-def fit_span_classifier(rows: list[tuple[tuple[bool, ...], float, float]], rounds: int = 300) -> list[float]:
-    """Bias and weights of a logistic regression, from (features, number of spans, sum of their chances)."""
-    factors = [0.0] * (len(_SHAPES) + 1)
-    total = sum(count for _, count, _ in rows) or 1
-    for _ in range(rounds):
-        slope = [0.001 * factor for factor in factors]
-        for features, count, personal in rows:
-            inputs = (1, *features)
-            score = sum(factor * value for factor, value in zip(factors, inputs))
-            miss = (count / (1 + math.exp(-score)) - personal) / total
-            slope = [one + miss * value for one, value in zip(slope, inputs)]
-        factors = [factor - one for factor, one in zip(factors, slope)]
-    return factors
+def fit_span_classifier(rows: list[tuple[tuple[bool, ...], float, float]]) -> list[float]:
+    """Bias and weights of a logistic regression, from (features, number of spans, sum of their chances).
+
+    Newton steps run until nothing improves.  The penalty is the same for any number of spans, so a form
+    keeps the chance that the labelers give it, however rare it is among the others.
+    """
+    factors = np.zeros(len(_SHAPES) + 1)
+    if not rows:
+        return factors.tolist()
+    inputs = np.array([(1, *features) for features, _, _ in rows], dtype=float)
+    count, personal = np.array([numbers for _, *numbers in rows], dtype=float).T
+
+    def loss(tried: np.ndarray) -> float:
+        score = inputs @ tried
+        return float(personal @ np.logaddexp(0, -score) + (count - personal) @ np.logaddexp(0, score) + PENALTY / 2 * tried @ tried)
+
+    while True:
+        chance = 1 / (1 + np.exp(-inputs @ factors))
+        slope = inputs.T @ (count * chance - personal) + PENALTY * factors
+        bend = (inputs.T * (count * chance * (1 - chance))) @ inputs + PENALTY * np.eye(len(factors))
+        step, now = np.linalg.solve(bend, slope), loss(factors)
+        # A full step can overshoot far from the best factors; the loss is convex, so a shorter one improves it.
+        size = next((0.5**halvings for halvings in range(40) if loss(factors - 0.5**halvings * step) < now), 0)
+        if not size or slope @ step < 1e-9:
+            return factors.tolist()
+        factors = factors - size * step
 
 
 def _valid(span: Column) -> Column:
