@@ -4,7 +4,8 @@ Nobody has labelled which of the other numbers are personal.  Several labelers,
 of the time, vote on every number: its shape, a gazetteer of names before it, and telling words before
 it.  Expectation-maximisation estimates from their agreement how reliable each labeler is.  The chances
 it gives then train the final classifier, a logistic regression on the form of the span alone, which
-also decides where no labeler has an opinion.  Votes and forms are counted by Spark; the estimates run
+also decides where no labeler has an opinion.  Numbers that stand side by side are cut apart first; a part
+that is a whole card or phone number by itself counts as personal for certain.  Votes and forms are counted by Spark; the estimates run
 over these counts, whose number is fixed by the number of labelers and features.
 """
 
@@ -16,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigflow.llm.spans import find_spans, overlaps
+from rigflow.llm.spans import CONTEXT, find_spans
 from rigflow.session import materialize
 
 #: Forms of personal data.  Each begins where no match could have begun before, so that a long run of signs is read once.
@@ -28,7 +29,13 @@ PATTERNS = {
 }
 
 #: Other numbers that may be personal: seven digits or more with common signs between them.
-CANDIDATE = r"(?<![0-9A-Za-z])[0-9](?=[0-9\x20./()-]{6})[0-9\x20./()-]*[0-9](?![0-9A-Za-z])"
+CANDIDATE = r"(?<![0-9A-Za-z])\+?[0-9](?=[0-9\x20./()-]{6})[0-9\x20./()-]*[0-9](?![0-9A-Za-z])"
+SHORTEST = 7
+#: One run of digits with the signs after it.  Ahead of it, from its first digit: a card number of 16 digits, one of up
+#: to 19, and a phone number, personal number or date.
+_CARD = r"[0-9]{4}[\x20-]*+[0-9]{4}[\x20-]*+[0-9]{4}[\x20-]*+[0-9]{4}"
+_FORMS = r"(?:\+[0-9]{1,3}[\x20.(-]*|1[\x20.(-]*)?[0-9]{3}[\x20.)-]*[0-9]{3}[\x20.-]+[0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{1,4}"
+RUN = rf"(?=({_CARD}(?![0-9]))?)(?=({_CARD}[\x20-]*+[0-9]{{1,3}}(?![0-9]))?)(?=((?<![./-])(?:{_FORMS})(?![./-]?[0-9]))?)\+?[0-9]++[^0-9]*+"
 #: First names and titles that often stand before someone's number.
 NAMES = ["anna", "david", "elena", "hans", "james", "john", "jose", "juan", "laura", "maria", "marie", "michael", "paul", "peter", "pierre", "sofia", "thomas", "mr", "mrs", "ms", "dr", "herr", "frau", "señor", "señora", "madame", "monsieur"]
 #: Words before a number that say it belongs to a person, and words that say it counts or names a thing.
@@ -37,6 +44,7 @@ OTHER_WORDS = ["isbn", "issn", "order", "page", "part", "price", "revision", "se
 
 #: Votes: 0 none, 1 personal, 2 not personal.  Features of the form, for the final classifier.
 _SHAPES = {
+    "known_form": "value RLIKE '^[+]' AND length(regexp_replace(value, '[^0-9]', '')) BETWEEN 8 AND 15 OR value RLIKE '^[0-9 -]+$' AND length(regexp_replace(value, '[^0-9]', '')) BETWEEN 16 AND 19 AND luhn_check(regexp_replace(value, '[^0-9]', ''))",
     "id_shape": "value RLIKE '^[0-9]{3}-[0-9]{2}-[0-9]{4}$'",
     "date_shape": "value RLIKE '^[0-9]{1,4}[-./][0-9]{1,2}[-./][0-9]{1,4}$'",
     "grouped": "value RLIKE '[0-9][ ./()-]+[0-9]'",
@@ -122,6 +130,50 @@ def _valid(span: Column) -> Column:
     )
 
 
+def _outside(span: Column, taken: Column) -> Column:
+    """The parts of a span that none of some others cover, from digit to digit, where long enough for a number."""
+    inside = F.filter(taken, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
+    # As many spans have ended as have begun only between them, so sorted ends and starts pair up to the gaps.
+    begins = F.concat(F.array(span["start"]), F.array_sort(F.transform(inside, lambda other: other["end"])))
+    ends = F.concat(F.array_sort(F.transform(inside, lambda other: other["start"])), F.array(span["end"]))
+    gaps = F.filter(F.zip_with(begins, ends, lambda begin, end: F.struct(begin.alias("start"), end.alias("end"))), lambda gap: gap["end"] - gap["start"] >= SHORTEST)
+
+    def trim(gap: Column) -> Column:
+        value = F.substring(span["value"], (gap["start"] - span["start"] + 1).cast("int"), (gap["end"] - gap["start"]).cast("int"))
+        begin = gap["start"] + F.length(F.regexp_extract(value, "^[^0-9+]*+", 0))
+        return F.struct(begin.alias("start"), (begin + F.length(F.regexp_extract(value, "[0-9+](.*[0-9])?", 0))).alias("end"))
+
+    return F.transform(F.filter(F.transform(gaps, trim), lambda gap: gap["end"] - gap["start"] >= SHORTEST), lambda gap: _part(span, gap))
+
+
+def _part(span: Column, place: Column) -> Column:
+    """The part of a span at a place in the text, as a span."""
+    skipped = (place["start"] - span["start"]).cast("int")
+    return F.struct(
+        span["kind"].alias("kind"), place["start"].alias("start"), place["end"].alias("end"),
+        F.substring(span["value"], skipped + 1, (place["end"] - place["start"]).cast("int")).alias("value"),
+        F.right(F.concat(span["before"], F.left(span["value"], skipped)), F.lit(CONTEXT)).alias("before"),
+    )
+
+
+def _complete_numbers(span: Column) -> Column:
+    """Places of the card numbers with a right check digit, phone numbers, personal numbers and dates in a span, from the left."""
+    runs, card, long_card, form = (F.regexp_extract_all(span["value"], F.lit(RUN), F.lit(group)) for group in range(4))
+    right = lambda number: (number != "") & F.call_function("luhn_check", F.regexp_replace(number, "[^0-9]", ""))
+    sizes = F.transform(F.arrays_zip(card.alias("card"), long_card.alias("long_card"), form.alias("form")), lambda ahead: F.when(right(ahead["card"]), F.length(ahead["card"])).when(right(ahead["long_card"]), F.length(ahead["long_card"])).otherwise(F.length(ahead["form"])))
+    start = F.struct(span["start"].alias("at"), span["start"].alias("free"), F.array().cast("array<struct<start: bigint, end: bigint>>").alias("places"))
+
+    def add(done: Column, run: Column) -> Column:
+        end = done["at"] + run["size"]
+        taken = (run["size"] > 0) & (done["at"] >= done["free"])
+        return F.struct(
+            (done["at"] + run["length"]).alias("at"), F.when(taken, end).otherwise(done["free"]).alias("free"),
+            F.when(taken, F.concat(done["places"], F.array(F.struct(done["at"].alias("start"), end.alias("end"))))).otherwise(done["places"]).alias("places"),
+        )
+
+    return F.aggregate(F.zip_with(runs, sizes, lambda run, size: F.struct(F.length(run).alias("length"), size.alias("size"))), start, add, lambda done: done["places"])
+
+
 def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Personal data in every text: `base`, spans of the known forms, and `added`, other personal numbers.
 
@@ -134,17 +186,23 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
         documents.select(F.col(id_column), F.monotonically_increasing_id().alias("row"), F.coalesce(base, F.array()).alias("base"), find_spans(text, "number", CANDIDATE).alias("candidates")),
         "personal-spans",
     )
-    numbers = found.select("row", "base", F.explode("candidates").alias("span")).filter(~overlaps(F.col("base"), F.col("span"))).select("row", "span", "span.value", "span.before")
+    joined = found.select("row", "base", F.explode("candidates").alias("span")).select("row", F.explode(_outside(F.col("span"), F.col("base"))).alias("span"))
+    placed = joined.withColumn("places", _complete_numbers(F.col("span")))
+    whole = F.filter("places", lambda place: place["end"] - place["start"] >= SHORTEST)
+    parts = F.concat(F.transform(whole, lambda place: _part(F.col("span"), place)), _outside(F.col("span"), F.col("places")))
+    numbers = placed.select("row", F.explode(parts).alias("span")).select("row", "span", "span.value", "span.before")
     formed = numbers.withColumns({name: F.expr(rule) for name, rule in _SHAPES.items()})
     voted = formed.withColumns({f"vote_{name}": F.expr(rule) for name, rule in _LABELERS.items()})
     votes, shapes = [f"vote_{name}" for name in _LABELERS], list(_SHAPES)
     counted = [row.asDict() for row in voted.groupBy(*votes, *shapes).count().collect()]
     by_votes: dict[tuple[int, ...], int] = {}
     for row in counted:
-        key = tuple(row[name] for name in votes)
-        by_votes[key] = by_votes.get(key, 0) + row["count"]
+        if not row["known_form"]:
+            key = tuple(row[name] for name in votes)
+            by_votes[key] = by_votes.get(key, 0) + row["count"]
     chance = estimate_reliabilities(by_votes)
-    bias, *weights = fit_span_classifier([(tuple(row[name] for name in shapes), row["count"], row["count"] * chance[tuple(row[name] for name in votes)]) for row in counted])
+    personal = lambda row: 1.0 if row["known_form"] else chance[tuple(row[name] for name in votes)]
+    bias, *weights = fit_span_classifier([(tuple(row[name] for name in shapes), row["count"], row["count"] * personal(row)) for row in counted])
     score = sum((F.lit(weight) * F.col(name).cast("int") for name, weight in zip(shapes, weights)), F.lit(bias))
     added = formed.filter(1 / (1 + F.exp(-score)) >= REPORT_FROM).groupBy("row").agg(F.collect_list("span").alias("added"))
     return found.join(added, "row", "left").select(id_column, "base", F.coalesce("added", F.slice("base", 1, 0)).alias("added"))
