@@ -146,27 +146,41 @@ def similar_components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def _elements_of(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """`node` and `elements` of the given texts, and of a few others that pass the same filter.
-
-    Half of each code is enough to compare two sets: among a thousand elements each, one pair in
-    four thousand has a single chance agreement.
-    """
+def _elements_of(texts: DataFrame, pairs: DataFrame, words: int, halves: bool) -> DataFrame:
+    """`node` and `elements` (whole codes or their upper halves) of the texts in some pairs, and of a few others that pass the same filter."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
     slot = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
     bits = nodes.select(slot.alias("slot")).groupBy(F.expr("bitmap_bucket_number(slot)").alias("bucket")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits"))
     marked = F.broadcast(bits)
     place = F.expr("bitmap_bit_position(slot)")
     bit = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     wanted = texts.withColumn("slot", slot).withColumn("bucket", F.expr("bitmap_bucket_number(slot)")).join(marked, "bucket").filter(F.getbit(bit, (place % 8).cast("int")) == 1)
-    return map_texts(wanted, "node", "text", lambda: lambda text: ((ngram_set(text, words) >> np.uint64(32)).astype(np.uint32).view(np.int32),), "elements array<int>")
+    if halves:
+        return map_texts(wanted, "node", "text", lambda: lambda text: ((ngram_set(text, words) >> np.uint64(32)).astype(np.uint32).view(np.int32),), "elements array<int>")
+    return map_texts(wanted, "node", "text", lambda: lambda text: (ngram_set(text, words).view(np.int64),), "elements array<long>")
 
 
 def _similar_pairs(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those pairs `a`, `b` of texts whose sets are similar, compared by all their elements."""
-    elements = materialize(_elements_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")), words), "elements")
-    similar = f"{100 + percent} * size(array_intersect(x.elements, y.elements)) >= {percent} * (size(x.elements) + size(y.elements))"
-    first = pairs.join(elements.withColumnRenamed("node", "a"), "a")
-    return materialize(first.alias("x").join(elements.alias("y"), F.expr(f"x.b = y.node and {similar}")).select("a", "b"), "links")
+    """Those pairs `a`, `b` of texts whose sets are similar, compared by all their elements.
+
+    Halves of the codes settle nearly all pairs.  Different codes with equal halves are rare (one pair in
+    four thousand has one, among a thousand elements each), so they can only mislead where a few elements
+    decide; such pairs are compared again by whole codes.
+    """
+
+    def compare(some: DataFrame, halves: bool) -> DataFrame:
+        elements = materialize(_elements_of(texts, some, words, halves), "elements")
+        both = some.join(elements.withColumnRenamed("node", "a"), "a").alias("x").join(elements.alias("y"), F.expr("x.b = y.node"))
+        surplus = f"{100 + percent} * size(array_intersect(x.elements, y.elements)) - {percent} * (size(x.elements) + size(y.elements))"
+        return both.select("a", "b", F.expr(surplus).alias("surplus"), F.expr("greatest(size(x.elements), size(y.elements))").alias("larger"))
+
+    # Far more elements than ever agree by chance, within a set or between two.
+    doubt = f"{100 + percent} * (2 + larger / 2000 + larger / 2147483648D * larger)"
+    compared = materialize(compare(pairs, halves=True).filter(f"surplus >= - {doubt}").select("a", "b", F.expr(f"surplus <= {doubt}").alias("doubtful")), "links")
+    sure, doubtful = compared.filter("not doubtful").select("a", "b"), compared.filter("doubtful").select("a", "b")
+    if doubtful.isEmpty():
+        return sure
+    return materialize(sure.union(compare(doubtful, halves=False).filter("surplus >= 0").select("a", "b")), "links")
 
 
 def jaccard_join(documents: DataFrame, words: int = NGRAM_WORDS, percent: int = SIMILAR_PERCENT, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
