@@ -1,12 +1,12 @@
 """Remove byte strings of a given length that occur more than once anywhere in a corpus.
 
-All suffixes are put into groups by most-significant-digit passes, no deeper than the given
-length; groups that are left with one suffix after a pass go no further, and the groups of two or
-more after the last pass are exactly the repeated strings.  Neighbouring suffixes move through the
-passes together for as long as possible:
+Windows of that length are grouped by fingerprints of 64 bits; nothing is sorted.  Each grouping has a
+finer key (a digit) than the one before, windows that are alone go no further, and the groups of two or
+more after the last one are the repeated strings.  Neighbouring windows are grouped together for as long
+as possible:
 
-1. The first digit is a fingerprint of half the length, taken at the suffix's anchor: the place after
-   its start, and within its window, where that fingerprint is smallest.  About a hundred neighbours share it.
+1. The first digit is a fingerprint of half the length, taken at the window's anchor: the place within
+   it where that fingerprint is smallest.  About a hundred neighbours share it.
 2. The second digit is a fingerprint of what the windows of up to sixteen neighbours (a block) have in
    common.  Blocks are counted from the anchor, so equal windows lie at the same place of their blocks.
 3. The last digits are the few bytes before and after that common part.  Where blocks agree in all of
