@@ -53,12 +53,22 @@ def fit_failure_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _written_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the CSV files written at ``path``, with their file and line position."""
+    """The lines of the CSV files written at ``path``, with their file and line position.
+
+    A large file is read in several blocks: a line's position is its place in the block after all
+    lines of the blocks before it.
+    """
+    from pyspark.sql import Window
     from pyspark.sql import functions as F
 
-    text = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_name").alias("file"), "value")
-    lines = text.select("file", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)).alias("line_index", "line"))
-    return lines.select("file", F.col("line_index").cast("int"), "line")
+    text = spark.read.option("lineSep", "\n").text(path)
+    block = F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("block")
+    lines = materialize(text.select(*block, F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")), "written-lines")
+    blocks = lines.groupBy("file", "block").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    begins = blocks.select("file", "block", "first", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    position = (F.col("before") + F.col("place") - F.col("first")).cast("int").alias("line_index")
+    return lines.join(F.broadcast(begins), ["file", "block"]).select("file", position, "line").orderBy("file", "line_index")
 
 
 def export_units_header(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -67,17 +77,17 @@ def export_units_header(spark: SparkSession, base_dir: str, out_dir: str | None
     from rigflow.sources.sinks import write_export
 
     path = out_dir or scratch_path(spark, "results-export")
-    write_export(export_rows(boiling_curve(spark, base_dir)).coalesce(1), path)
+    write_export(export_rows(boiling_curve(spark, base_dir)), path)
     return _written_lines(spark, path)
 
 
 def sink_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the results table as a header CSV (nulls empty, microsecond timestamps) and return the written lines."""
+    """Write the results table, by run, as CSV files with a header each (nulls empty, microsecond timestamps) and return the written lines."""
     from rigflow.session import scratch_path
     from rigflow.sources.stage_csv import write_stage_csv
 
     path = out_dir or scratch_path(spark, "results-csv")
-    write_stage_csv(boiling_curve(spark, base_dir).coalesce(1), path)
+    write_stage_csv(boiling_curve(spark, base_dir).orderBy("trial_id", "run_start", "run_id"), path)
     return _written_lines(spark, path)
 
 

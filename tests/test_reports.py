@@ -9,7 +9,9 @@ import pytest
 
 from rigflow.operators import reports
 from rigflow.operators.quantiles import approx_median, exact_median
+from rigflow.plans import reports as plans
 from rigflow.plans.selection import pick_representatives
+from rigflow.spec import RESULT_COLUMNS
 
 INF = float("inf")
 
@@ -126,3 +128,33 @@ def test_banded_percentiles_on_a_long_group(spark):
     row = exact_percentiles(df, ["g"], "v", [0.1, 0.5, 0.9], small_group=0).first()
     want = [float(np.percentile(vals, q)) for q in (10, 50, 90)]
     assert [row["p0"], row["p1"], row["p2"]] == pytest.approx(want, abs=1e-12)
+
+
+def test_written_lines_of_a_file_read_in_blocks(spark, tmp_dir):
+    texts = [f"line {k}" + "x" * (k % 50) for k in range(3000)]
+    spark.createDataFrame([(text,) for text in texts], "value string").coalesce(1).write.text(f"{tmp_dir}/lines")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        written = plans._written_lines(spark, f"{tmp_dir}/lines")
+        assert [(row["line_index"], row["line"]) for row in written.collect()] == list(enumerate(texts))
+        assert spark.read.text(f"{tmp_dir}/lines").rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_exports_are_written_by_several_tasks_in_order(spark, monkeypatch):
+    keys = {"run_id": "id", "trial_id": "id div 10", "run_start": "timestamp_ntz'2020-01-01 00:00:00'"}
+    results = spark.range(300).selectExpr(*(f"cast({keys.get(name, 'null')} as {kind}) as `{name}`" for name, kind in RESULT_COLUMNS))
+    monkeypatch.setattr(plans, "boiling_curve", lambda *_: results.repartition(6))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        place = [name for name, _ in RESULT_COLUMNS].index("run_id")
+        for export, headers in ((plans.export_units_header, 2), (plans.sink_csv, None)):
+            written = export(spark, "").collect()
+            files = {row["file"] for row in written}
+            runs = [int(field) for row in written if (field := row["line"].split(",")[place]).isdigit()]
+            assert len(files) > 1 and runs == list(range(300))
+            assert len(written) - len(runs) == (headers or len(files))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
