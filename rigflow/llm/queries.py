@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigflow.llm import byte_bpe, decontamination, html_text, jaccard_join, licenses, pii, quality, repeats, secrets, toxicity
+from rigflow.llm import byte_bpe, collocations, decontamination, html_text, jaccard_join, licenses, pii, quality, repeats, secrets, toxicity, vector_search
 from rigflow.llm.samples import labelled_texts
 from rigflow.llm.spans import join_spans
 
@@ -110,3 +110,18 @@ def extract_articles(spark: SparkSession, tables: str) -> DataFrame:
     labeller = html_text.fit_block_labeller(html_text.sample_pages(pages))
     page = pages.select(F.struct("page_id", "url").alias("page"), "html")
     return html_text.extract_text(page, labeller, "page").select("page.*", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+#: One vector in this many is a query of the search, by its id.
+QUERY_SHARE = 50
+
+
+def search_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The five vectors most like each query, by inner product of components in steps of 1/256."""
+    vectors = read_table(spark, tables, "embeddings").select("vec_id", vector_search.scale_vector(F.col("embedding")).alias("vector"))
+    return vector_search.search_vectors(vectors.filter(F.col("vec_id") % QUERY_SHARE == 0), vectors)
+
+
+def rank_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The most tightly bound phrases of two and three words in each language."""
+    return collocations.mine_collocations(read_table(spark, tables, "documents"))
