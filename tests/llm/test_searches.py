@@ -98,7 +98,7 @@ def test_vectors_with_missing_or_infinite_components_are_left_out(spark):
     assert [row["v"] for row in table.collect()] == [[128, -1], None, None, None, None, []]
 
 
-@pytest.mark.parametrize("sizes", [{}, {"chunk_words": 7, "group_leaves": 40}])
+@pytest.mark.parametrize("sizes", [{}, {"chunk_words": 7, "group_words": 100}])
 def test_collocations_equal_counts_of_all_phrases(spark, sizes):
     pick = random.Random(8)
     vocabulary = ["the", "of", "New", "york", "city", "a", "b", "é", "|"]
