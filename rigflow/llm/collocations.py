@@ -28,8 +28,8 @@ from rigflow.session import materialize, ship_code
 FEWEST_OCCURRENCES, REPORTED, CONTAINED_PERCENT = 10, 2000, 50
 #: Language of texts without one.
 NO_LANGUAGE = "und"
-#: Words at which the suffixes of one group start: some 100 MB.
-GROUP_WORDS = 2_000_000
+#: Words at which the suffixes of one group start: some 50 MB.
+GROUP_WORDS = 1_000_000
 #: Words that are counted together; twice as many must have numbers of _BITS bits.
 CHUNK_WORDS = 1_000_000
 _BITS = 21
@@ -149,7 +149,7 @@ def _deal_leaves(groups: int, extended: set[tuple[str, str]], chunk_words: int):
             packed = [Leaves(leaves.lang, leaves.names, leaves.words[:, part], leaves.counts[part]).pack() for part in (order[start:end] for start, end in zip(places, places[1:]))]
             if packed:
                 data, sizes = zip(*packed)
-                yield pa.RecordBatch.from_arrays([pa.array(dealt[order[places[:-1]]]), pa.array([leaves.lang] * len(data)), pa.array(data, pa.binary()), pa.array(sizes)], ["group", "lang", "leaves", "size"])
+                yield pa.RecordBatch.from_arrays([pa.array(dealt[order[places[:-1]]], pa.int32()), pa.array([leaves.lang] * len(data)), pa.array(data, pa.binary()), pa.array(sizes)], ["group", "lang", "leaves", "size"])
 
     return run
 
@@ -196,8 +196,8 @@ def count_phrases(texts: DataFrame, fewest: int = FEWEST_OCCURRENCES, chunk_word
     groups = max(1, round(words / group_words))
     # At most four first words and four pairs for each group.
     extended = {(row["lang"], row["phrase"]) for row in sampled.filter(F.col("n") > max(1.0, words * share / groups / 4)).select("lang", "phrase").collect()} if groups > 1 else set()
-    packed = texts.mapInArrow(_deal_leaves(groups, extended, chunk_words), "group long, lang string, leaves binary, size long")
-    dealt = packed.repartition(groups, "group").sortWithinPartitions("group", "lang")
+    packed = texts.mapInArrow(_deal_leaves(groups, extended, chunk_words), "group int, lang string, leaves binary, size long")
+    dealt = packed.repartitionById(groups, "group").sortWithinPartitions("group", "lang")
     return dealt.mapInArrow(_read_subtrees(fewest, extended), nodes).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).filter((F.col("n") >= fewest) | (F.col("size") == 0))
 
 

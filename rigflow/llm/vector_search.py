@@ -138,7 +138,7 @@ def search_vectors(queries: DataFrame, vectors: DataFrame, count: int = 5, id_co
     shards = max(spark.sparkContext.defaultParallelism, -(-vectors.count() // SHARD_VECTORS))
     indexed = vectors.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("is_query"), "id", "vector")
     asked = queries.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("is_query"), "id", "vector")
-    dealt = indexed.unionAll(asked).repartition(shards, "shard").sortWithinPartitions("shard", "is_query")
+    dealt = indexed.unionAll(asked).repartitionById(shards, "shard").sortWithinPartitions("shard", "is_query")
     found = dealt.mapInArrow(_search_shards(count), "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= count).select("query_id", "rank", F.col("id").alias(id_column), "score")
