@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigflow.operators.clean import conform_schema as conform, tail_per_run
-from rigflow.operators.steps import first_threshold_crossing, normalize_step
+from rigflow.operators.clean import conform_schema as conform
+from rigflow.operators.steps import step_record
 from rigflow.session import read_table
-from rigflow.sources.logs import distinct_files, header_bindings, is_step_log, parse_logs, run_keys
+from rigflow.sources.logs import RUN_PATH, header_bindings, is_step_log, parse_logs, read_logs, run_keys
 from rigflow.sources.stage_csv import read_stage_csv, write_stage_csv
 from rigflow.spec import FIT, MEASURES, ROD_TEMPERATURES, RUNS_WIDE_COLUMNS
 
@@ -24,25 +24,21 @@ STEP_COLUMNS = ["file_path", "time", *ROD_TEMPERATURES, "crossed"]
 
 def runs_table_from_files(log_files: DataFrame, trials: DataFrame, records: int = FIT.records) -> DataFrame:
     """The last ``records`` records of every run log of a configured trial, keyed by path-derived trial and run."""
-    keyed = run_keys(distinct_files(log_files)).join(trials.select("trial_id"), "trial_id", "left_semi")
-    parsed = parse_logs(keyed, keep=["file_path", "trial_id", "run"])
-    tails = tail_per_run(parsed, records, ["file_path"], "line_no")
-    return tails.select(*[c for c, _ in RUNS_TABLE_COLUMNS])
+    known = run_keys(log_files.select("file_path").distinct()).join(trials.select("trial_id"), "trial_id", "left_semi")
+    tails = parse_logs(log_files.filter(F.col("file_path").rlike(RUN_PATH)), last=records)
+    return tails.join(known, "file_path").select(*[c for c, _ in RUNS_TABLE_COLUMNS])
 
 
 def step_response_from_files(log_files: DataFrame, threshold: float = 0.9, window: int = 10) -> DataFrame:
     """The 90%-rise record of every step-response log (first record, not crossed, when there is none)."""
-    steps = distinct_files(log_files).filter(is_step_log())
-    parsed = parse_logs(steps, keep=["file_path"])
-    normalized = normalize_step(parsed, key=["file_path"], window=window)
-    return first_threshold_crossing(normalized, key=["file_path"], threshold=threshold, keep_order=False).select(
-        *STEP_COLUMNS
-    )
+    read = read_logs(log_files.filter(is_step_log()))
+    chosen = read.select("file_path", step_record(F.col("records"), threshold, window).alias("step")).dropDuplicates(["file_path"])
+    return chosen.filter("step.time is not null").select("file_path", "step.*").select(*STEP_COLUMNS)
 
 
 def scan_sensor_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every raw log, run and step-response alike, as typed records bound by its own header."""
-    return parse_logs(distinct_files(read_table(spark, base_dir, "log_files")), keep=["file_path"])
+    return parse_logs(read_table(spark, base_dir, "log_files"))
 
 
 def run_keys_from_path(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,7 +74,7 @@ def stage_csv_round_trip(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def rename_source_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per log file and header field: the column the header text binds to, or null when ignored."""
-    return header_bindings(distinct_files(read_table(spark, base_dir, "log_files")))
+    return header_bindings(read_table(spark, base_dir, "log_files"))
 
 
 def conform_schema(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,6 +89,6 @@ def union_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
     start; columns one side lacks are null.  Duplicates are kept.
     """
     readings = read_table(spark, base_dir, "readings")
-    keyed = run_keys(distinct_files(read_table(spark, base_dir, "log_files")))
+    keyed = run_keys(read_table(spark, base_dir, "log_files"))
     landing = parse_logs(keyed, keep=["file_path", "trial_id", "run"]).withColumnRenamed("run", "run_start")
     return readings.unionByName(landing, allowMissingColumns=True)

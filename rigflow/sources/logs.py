@@ -1,18 +1,23 @@
 """Raw sensor logs held as whole-file text: parsing by header name, and keys from paths.
 
-Each log is one row holding the whole file, so every file is parsed inside one
-task without a shuffle: its lines are split and exploded, and every target
-column is bound by the position of its header *text* in that file's own header
-line.  Reordered, missing and extra columns therefore cannot swap values, which
-a multi-file CSV scan binding by position would do silently.
+A table of logs holds one whole file per row.  ``read_logs`` turns each row's
+text into an array of typed records where it lies; what a query keeps of them
+(a tail, the record of a step) is chosen within the row, and only that is
+shuffled, to drop copies of a file.  Logs in a folder are scanned line by line
+instead (``sources.folders``), so that one log may be split among tasks.
+
+Every target column is bound by the position of its header *text* in that
+file's own header line.  Reordered, missing and extra columns therefore cannot
+swap values, which a multi-file CSV scan binding by position would do silently.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigflow.operators.clean import is_empty_record, nan_to_null
 from rigflow.spec import LOG_HEADERS, MEASURES
 
 RUN_PATH = r"^curves/trial-(\d+)/(\d{4}-\d{2}-\d{2})/(\d{4}-\d{2}-\d{2})T(\d{2})-(\d{2})-(\d{2})\.csv$"
@@ -25,55 +30,51 @@ def stamp_to_timestamp(date: Column, hh: Column, mm: Column, ss: Column) -> Colu
     return text.try_cast("timestamp_ntz")
 
 
-def distinct_files(log_files: DataFrame) -> DataFrame:
-    """One row per file path; a path listed twice holds identical rows."""
-    return log_files.dropDuplicates(["file_path"])
+def typed_record(fields: Column, position: Callable[[str], Column], line_no: Column) -> Column:
+    """The record of one line from its ``fields``, given the 1-based position of each declared column (0 if absent)."""
+
+    def field(column: str) -> Column:
+        return F.trim(F.when(position(column) > 0, F.try_element_at(fields, position(column))))
+
+    values = {m: field(m).try_cast("double") for m in MEASURES}
+    return F.struct(
+        line_no.cast("int").alias("line_no"), field("time").try_cast("timestamp_ntz").alias("time"),
+        *[F.when(~F.isnan(value), value).alias(m) for m, value in values.items()],
+    )
 
 
-def parse_logs(files: DataFrame, headers: dict[str, str] = LOG_HEADERS, keep: list[str] = ["file_path"]) -> DataFrame:
-    """Typed records of whole-file CSV logs, bound by each file's own header.
+def read_logs(files: DataFrame, keep: list[str] = ["file_path"], headers: dict[str, str] = LOG_HEADERS) -> DataFrame:
+    """``keep`` columns and ``records``, the typed records of each file in file order; no row is shuffled.
 
-    Output: ``keep`` columns, ``line_no`` (1-based among data lines), ``time``
-    and the twelve measures.  LF and CRLF line ends are accepted, empty fields
-    and ``nan`` are null, and records without a time or without any measure
-    are dropped.  The file text is not carried past the explode.
+    A record has ``line_no`` (1-based among data lines), ``time`` and the twelve measures.  LF and CRLF line
+    ends are accepted, empty fields and ``nan`` are null, and records without a time or without any measure
+    are left out.
     """
-    staged = files.select(*keep, F.regexp_replace(F.col("content"), "\r\n", "\n").alias("__text"))
-    staged = staged.select(
-        *keep,
-        F.split(
-            F.when(F.col("__text").endswith("\n"), F.expr("substring(__text, 1, length(__text) - 1)")).otherwise(
-                F.col("__text")
-            ),
-            "\n",
-            -1,
-        ).alias("__lines"),
-    )
-    header = F.split(F.element_at(F.col("__lines"), 1), ",", -1)
-    positions = {col: F.array_position(header, F.lit(h)).cast("int") for h, col in headers.items()}
-    staged = staged.select(
-        *keep,
-        F.slice(F.col("__lines"), 2, F.greatest(F.size("__lines") - 1, F.lit(0))).alias("__data"),
-        *[p.alias(f"__pos_{c}") for c, p in positions.items()],
-    )
-    # Lines are split into fields and typed inside the file's own row (two
-    # array transforms), then exploded: the generator emits typed columns, so
-    # no later filter or projection re-splits a line.
-    split_lines = F.transform(F.col("__data"), lambda line: F.split(line, ",", -1))
+    lines = F.split(F.regexp_replace(F.regexp_replace("content", "\r\n", "\n"), "\n\\z", ""), "\n", -1)
+    header = F.split(F.rtrim(F.substring_index("content", "\n", 1), F.lit("\r")), ",", -1)
+    positions = [F.array_position(header, F.lit(h)).cast("int").alias(c) for h, c in headers.items()]
+
+    def used(record: Column) -> Column:
+        return record["time"].isNotNull() & F.coalesce(*[record[m] for m in MEASURES]).isNotNull()
+
+    def records(file: Column) -> Column:
+        fields = F.transform(file["lines"], lambda line: F.split(line, ",", -1))
+        read = F.transform(F.slice(fields, 2, F.greatest(F.size(file["lines"]) - 1, F.lit(0))), lambda line, i: typed_record(line, lambda c: file[c], i + 1))
+        return F.filter(read, used)
 
-    def field(fields, c: str) -> Column:
-        pos = F.col(f"__pos_{c}")
-        return F.when(pos > 0, F.try_element_at(fields, pos))
+    # The file is bound as a lambda's argument: lines and positions named by a projection could be put back
+    # into the expression by the planner, which would split the text again for every field.
+    return files.select(*keep, F.transform(F.array(F.struct(lines.alias("lines"), *positions)), records)[0].alias("records"))
 
-    def typed(fields, i):
-        return F.struct(
-            (i + 1).cast("int").alias("line_no"),
-            F.trim(field(fields, "time")).try_cast("timestamp_ntz").alias("time"),
-            *[F.trim(field(fields, m)).try_cast("double").alias(m) for m in MEASURES],
-        )
 
-    records = staged.select(*keep, F.inline(F.transform(split_lines, typed)))
-    return nan_to_null(records).filter(~is_empty_record())
+def parse_logs(files: DataFrame, headers: dict[str, str] = LOG_HEADERS, keep: list[str] = ["file_path"], last: int | None = None) -> DataFrame:
+    """The records of ``read_logs``, or the ``last`` ones of each file, as rows; a path listed twice counts once."""
+    read = read_logs(files, keep, headers)
+    if last is not None:
+        read = read.withColumn("records", F.slice("records", F.greatest(F.size("records") - last, F.lit(0)) + 1, last))
+    # The outer form, because the planner guards the inner one by a filter that would parse every file again.
+    rows = read.select(*keep, F.inline_outer("records")).filter("line_no is not null")
+    return rows.dropDuplicates(["file_path", "line_no"])
 
 
 def run_keys(files: DataFrame) -> DataFrame:
@@ -103,8 +104,8 @@ def header_bindings(files: DataFrame, headers: dict[str, str] = LOG_HEADERS) ->
     header that is ignored; ``position`` is 1-based.
     """
     mapping = F.create_map(*[v for h, c in headers.items() for v in (F.lit(h), F.lit(c))])
-    first_line = F.substring_index(F.regexp_replace(F.col("content"), "\r\n", "\n"), "\n", 1)
-    fields = files.select("file_path", F.posexplode(F.split(first_line, ",", -1)).alias("position", "header"))
+    first_line = F.rtrim(F.substring_index("content", "\n", 1), F.lit("\r"))
+    fields = files.select("file_path", first_line.alias("line")).distinct().select("file_path", F.posexplode(F.split("line", ",", -1)).alias("position", "header"))
     return fields.select(
         "file_path",
         (F.col("position") + 1).cast("int").alias("position"),

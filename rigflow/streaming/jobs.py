@@ -8,22 +8,18 @@ batch rewrites only itself.
 
 from __future__ import annotations
 
-import pickle
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from rigflow.operators.aggregate import run_summary
-from rigflow.operators.clean import clean_tail_per_run, drop_empty_records, is_empty_record, nan_to_null
+from rigflow.operators.clean import clean_tail_per_run, drop_empty_records
 from rigflow.operators.properties import add_record_properties
 from rigflow.operators.quality import validate_ranges
 from rigflow.operators.repair import repair_forward_fill
 from rigflow.plans.logs import RUNS_TABLE_COLUMNS, runs_table_from_files, step_response_from_files
 from rigflow.plans.rig import assemble_results
-from rigflow.session import ship_code
+from rigflow.sources.logs import run_keys
 from rigflow.spec import FIT, MEASURES, RESULT_COLUMNS
 from rigflow.streaming import tables
 
@@ -38,6 +34,7 @@ STEP_DDL = "file_path string, time timestamp_ntz, T_0 double, T_1 double, T_2 do
 RUNS_DDL = ", ".join(f"{c} {t}" for c, t in RUNS_TABLE_COLUMNS)
 RESULTS_DDL = ", ".join(f"`{c}` {t}" for c, t in RESULT_COLUMNS)
 TRIAL_BUCKETS = 64
+TAILS_DDL = READINGS_DDL + ", trial_bucket bigint"
 
 
 def _schema(ddl: str) -> StructType:
@@ -85,50 +82,36 @@ def current_quarantine(spark: SparkSession, out: str) -> DataFrame:
 # ---- run tails ----------------------------------------------------------------------
 
 
-def _tail_update(n: int, columns: list[str]):
-    def update(key, frames, state):
-        current = pickle.loads(state.get[0]) if state.exists else None
-        parts = [f for f in frames if len(f)]
-        if current is not None:
-            parts.insert(0, current)
-        merged = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=columns)
-        merged = merged.drop_duplicates(subset=["line_no"], keep="first")
-        tail = merged.sort_values("line_no", ascending=False, kind="stable").head(n)[columns].reset_index(drop=True)
-        state.update((pickle.dumps(tail),))
-        yield tail
+def _append_tails(batch: DataFrame, store: str, batch_id: int, n: int) -> None:
+    """Store the last ``n`` clean records that each run has within this batch.
+
+    A run's tail over everything read so far is among the tails of its batches, so nothing stored is
+    ever changed: a replayed batch writes the same rows to the same place, and late or repeated records
+    need no care.
+    """
+    tails = clean_tail_per_run(batch, n).withColumn("trial_bucket", _bucket())
+    tables.write_batch(tails, store, batch_id, partition_by=["trial_bucket"])
 
-    return update
+
+def _ensure_tails(spark: SparkSession, store: str) -> None:
+    tables.ensure_table(spark, store, _schema(TAILS_DDL), partition_by=["trial_bucket"])
 
 
 def stream_run_tails(
     spark: SparkSession, source: str, out: str, checkpoint: str, n: int = FIT.records, files_per_trigger: int | None = None
 ):
-    """Maintain the last ``n`` clean records of every run as records stream in.
-
-    A per-run state holds at most ``n`` records, so state per run is bounded;
-    a late record with a higher line number displaces the lowest one, and a
-    repeated record is ignored.  Each batch writes the new tails of the runs it
-    touched; readers take each run's newest version.
-    """
-    ship_code()
-    schema = _schema(READINGS_DDL)
-    tables.ensure_table(spark, out, schema)
-    clean = nan_to_null(_source(spark, source, READINGS_DDL, files_per_trigger)).filter(~is_empty_record())
-    columns = [f.name for f in schema.fields]
-    state_schema = StructType([StructField("tail", BinaryType())])
-    tails = clean.groupBy("run_id").applyInPandasWithState(
-        _tail_update(n, columns), schema, state_schema, "update", GroupStateTimeout.NoTimeout
-    )
+    """Maintain the last ``n`` clean records of every run as records stream in; ``current_run_tails`` reads them."""
+    _ensure_tails(spark, out)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        tables.write_batch(batch, out, batch_id)
+        _append_tails(batch, out, batch_id, n)
 
-    return _run(tails.writeStream.outputMode("update").foreachBatch(process), checkpoint)
+    return _run(_source(spark, source, READINGS_DDL, files_per_trigger).writeStream.foreachBatch(process), checkpoint)
 
 
-def current_run_tails(spark: SparkSession, out: str) -> DataFrame:
-    df = tables.read_table(spark, out, _schema(READINGS_DDL))
-    return tables.latest_by(df, ["run_id"]).drop(tables.BATCH)
+def current_run_tails(spark: SparkSession, out: str, n: int = FIT.records) -> DataFrame:
+    """The last ``n`` clean records of every run; ``n`` must not exceed what the stream keeps."""
+    return clean_tail_per_run(tables.read_table(spark, out, _schema(TAILS_DDL)).drop(tables.BATCH, "trial_bucket"), n)
 
 
 # ---- landing folder of raw logs -----------------------------------------------------
@@ -146,7 +129,8 @@ def stream_runs_table(
 ):
     """Append the last nine records of every newly landed run log to the runs table.
 
-    A ledger of processed paths makes a path that lands again add nothing.
+    A ledger of loaded paths makes a path that lands again add nothing.  Logs of trials that are not
+    configured stay out of it, so they load if they land again once their trial is.
     """
     tables.ensure_table(spark, out, _schema(RUNS_DDL))
     ledger = out.rstrip("/") + "_files"
@@ -154,8 +138,9 @@ def stream_runs_table(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         fresh = _new_files(batch, ledger, batch_id)
+        known = run_keys(fresh.select("file_path")).join(trials.select("trial_id"), "trial_id", "left_semi")
         tables.write_batch(runs_table_from_files(fresh, trials), out, batch_id)
-        tables.write_batch(fresh.select("file_path"), ledger, batch_id)
+        tables.write_batch(known.select("file_path"), ledger, batch_id)
 
     return _run(_source(spark, source, LOG_FILES_DDL, files_per_trigger).writeStream.foreachBatch(process), checkpoint)
 
@@ -200,45 +185,36 @@ def stream_results(
     checkpoint: str,
     files_per_trigger: int | None = None,
 ):
-    """Keep the results table current, recomputing only the trials that new records touch.
-
-    Each batch stores its records (partitioned by a hash bucket of trial_id),
-    recomputes the whole of every touched trial from all stored records of it
-    -- a trial's superheat depends on all its runs, and repair never crosses a
-    trial -- and writes those trials' new rows as the batch's version.
-    Readers take each trial's newest version.
+    """Keep the results table at ``out`` current, recomputing only the trials that new records touch.
+
+    The results of a run depend on the tails of its trial's runs alone: repair never crosses a trial, and
+    the superheat uses the trial's mean water temperature.  Each batch therefore adds its tails to a store,
+    recomputes the touched trials from their stored tails, and replaces their partitions of the results
+    table; the partitions of other trials are not read or written.  ``out`` always holds one row per run,
+    in Parquet files under ``trial=<trial_id>``, for any reader.  A batch that is replayed after a failure
+    stores and replaces the same rows again.
     """
-    store = out.rstrip("/") + "_records"
-    touched_ledger = out.rstrip("/") + "_trials"
-    rec_schema = _schema(READINGS_DDL)
-    store_schema = StructType(list(rec_schema.fields) + [StructField("trial_bucket", LongType())])
-    tables.ensure_table(spark, store, store_schema, partition_by=["trial_bucket"])
-    tables.ensure_table(spark, out, _schema(RESULTS_DDL))
-    tables.ensure_table(spark, touched_ledger, _schema("trial_id bigint"))
+    store = out.rstrip("/") + "_tails"
+    _ensure_tails(spark, store)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        tables.write_batch(batch.withColumn("trial_bucket", _bucket()), store, batch_id, partition_by=["trial_bucket"])
+        _append_tails(batch, store, batch_id, FIT.records)
         touched = batch.select("trial_id").distinct()
         # Buckets touched by this batch: at most TRIAL_BUCKETS values.
         buckets = [r[0] for r in touched.select(_bucket().alias("b")).distinct().collect()]
-        stored = tables.read_table(session, store, store_schema, before=batch_id + 1).filter(
-            F.col("trial_bucket").isin(buckets)
-        )
-        records = stored.drop("trial_bucket", tables.BATCH).join(touched, "trial_id", "left_semi")
-        repaired = repair_forward_fill(clean_tail_per_run(records), scope=["trial_id"])
-        summary = run_summary(add_record_properties(repaired, conductivity))
-        # The fitted runs of this batch are reused within it only: persisted,
-        # then released once the batch is written.
+        stored = tables.read_table(session, store, _schema(TAILS_DDL), before=batch_id + 1).filter(F.col("trial_bucket").isin(buckets))
+        tails = clean_tail_per_run(stored.drop("trial_bucket", tables.BATCH).join(touched, "trial_id", "left_semi"))
+        # Stored for this batch only, and released once it is written.
         kept = []
 
         def keep(df: DataFrame) -> DataFrame:
             kept.append(df.persist())
             return kept[-1]
 
+        summary = run_summary(add_record_properties(repair_forward_fill(keep(tails), scope=["trial_id"]), conductivity))
         results = assemble_results(summary, trials, rod_sensors, coupons, keep=keep)
-        tables.write_batch(results, out, batch_id)
-        tables.write_batch(touched, touched_ledger, batch_id)
+        tables.replace_partitions(results.withColumn("trial", F.col("trial_id")), out, "trial")
         for df in kept:
             df.unpersist()
 
@@ -246,8 +222,5 @@ def stream_results(
 
 
 def current_results(spark: SparkSession, out: str) -> DataFrame:
-    """The results table: for every trial, the rows of the newest batch that recomputed it."""
-    touched = tables.read_table(spark, out.rstrip("/") + "_trials", _schema("trial_id bigint"))
-    newest = touched.groupBy("trial_id").agg(F.max(tables.BATCH).alias(tables.BATCH))
-    rows = tables.read_table(spark, out, _schema(RESULTS_DDL))
-    return rows.join(newest, ["trial_id", tables.BATCH], "left_semi").select(*[c for c, _ in RESULT_COLUMNS])
+    """The results table with its declared columns, also before its first row."""
+    return spark.read.schema(_schema(RESULTS_DDL)).parquet(out).select(*[c for c, _ in RESULT_COLUMNS])

@@ -1,6 +1,6 @@
-"""Append-only tables written one micro-batch per folder, so a replayed batch overwrites itself.
+"""Tables that a replayed micro-batch leaves right: one folder per batch, or partitions replaced whole.
 
-Every micro-batch writes ``<table>/batch_id=<n>/`` in overwrite mode.  A batch
+In append-only tables every micro-batch writes ``<table>/batch_id=<n>/`` in overwrite mode.  A batch
 replayed after a failure or restart rewrites exactly its own folder, so each
 batch is applied once; readers filter on ``batch_id`` to see the table as of an
 earlier batch.
@@ -42,7 +42,10 @@ def read_table(spark: SparkSession, path: str, schema: StructType, before: int |
     return df
 
 
-def latest_by(df: DataFrame, key: list[str]) -> DataFrame:
-    """Rows of the latest batch that wrote each ``key``; earlier versions are superseded."""
-    newest = df.groupBy(*key).agg(F.max(BATCH).alias(BATCH))
-    return df.join(newest, [*key, BATCH], "left_semi")
+def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Replace the partitions of ``column`` that ``df`` has rows of; the others stay as they are.
+
+    The new files are written in full before any old ones go.  Rebalancing keeps a partition in few files,
+    but splits one with very many rows among tasks.
+    """
+    df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)

@@ -4,7 +4,7 @@ import datetime as dt
 import json
 
 from rigflow.sources.literature import digitized_points, literature_table, sidecar_metadata
-from rigflow.sources.logs import distinct_files, parse_logs, run_keys
+from rigflow.sources.logs import parse_logs, run_keys
 from rigflow.sources.stage_csv import read_stage_csv, write_stage_csv
 from rigflow.plans.logs import RUNS_TABLE_COLUMNS, step_response_from_files
 
@@ -22,7 +22,7 @@ def test_columns_bind_by_header_text_not_position(spark):
     header_b = "Pcal (psi),Note,Tw3cal (C),Tw2cal (C),Tw1cal (C),T5cal (C),T4cal (C),T3cal (C),T2cal (C),T1cal (C),T0cal (C),I (A),V (V),time"
     line_b = "12,hello,11,10,9,8,7,6,5,4,3,2,1,2022-01-01 10:00:00.000001"
     files = [("a.csv", f"{header_a}\n{line_a}\n"), ("b.csv", f"{header_b}\r\n{line_b}")]
-    rows = {r["file_path"]: r for r in parse_logs(distinct_files(logs_df(spark, files))).collect()}
+    rows = {r["file_path"]: r for r in parse_logs(logs_df(spark, files)).collect()}
     cols = ["time", "V", "I", "T_0", "T_1", "T_2", "T_3", "T_4", "T_5", "T_w1", "T_w2", "T_w3", "P"]
     assert [rows["a.csv"][c] for c in cols] == [rows["b.csv"][c] for c in cols]
     assert rows["a.csv"]["time"] == dt.datetime(2022, 1, 1, 10, 0, 0, 1)

@@ -48,7 +48,7 @@ def test_run_tails_and_quarantine_survive_restart_repeats_and_late_rows(spark, t
 
     everything = readings_df(spark, first + second + first[:2])
     expected_tails = tail_per_run(drop_empty_records(everything), 4).toPandas()
-    ok, msg = frames_match(jobs.current_run_tails(spark, tails_out).toPandas(), expected_tails)
+    ok, msg = frames_match(jobs.current_run_tails(spark, tails_out, n=4).toPandas(), expected_tails)
     assert ok, msg
     expected_q = validate_ranges(drop_empty_records(everything)).toPandas()
     ok, msg = frames_match(jobs.current_quarantine(spark, q_out).toPandas(), expected_q)
@@ -81,7 +81,34 @@ def test_incremental_results_equal_batch_results(spark, sf_small, tmp_dir):
     land(late, tmp_dir, "b")
     land(early.limit(50), tmp_dir, "c")  # rows arriving again
     jobs.stream_results(spark, landing, *args, out, os.path.join(tmp_dir, "ck"), files_per_trigger=1)
-    ok, msg = frames_match(
-        jobs.current_results(spark, out).toPandas(), rig.boiling_curve(spark, sf_small).toPandas(), rel=1e-6, abs_tol=1e-6
-    )
+    expected = rig.boiling_curve(spark, sf_small).toPandas()
+    ok, msg = frames_match(jobs.current_results(spark, out).toPandas(), expected, rel=1e-6, abs_tol=1e-6)
     assert ok, msg
+    # Any reader sees one row per run, without knowing of batches.
+    plain = spark.read.parquet(out).select(*expected.columns).toPandas()
+    ok, msg = frames_match(plain, expected, rel=1e-6, abs_tol=1e-6)
+    assert ok, msg
+
+
+def test_only_touched_trials_are_replaced_and_a_replayed_batch_changes_nothing(spark, sf_small, tmp_dir):
+    trials = read_table(spark, sf_small, "trials")
+    one, two = [row[0] for row in trials.select("trial_id").orderBy("trial_id").limit(2).collect()]
+    args = [trials, *(read_table(spark, sf_small, t) for t in ("rod_sensors", "coupons", "conductivity"))]
+    out, landing = os.path.join(tmp_dir, "results"), os.path.join(tmp_dir, "landing")
+
+    def refresh(checkpoint="ck"):
+        jobs.stream_results(spark, landing, *args, out, os.path.join(tmp_dir, checkpoint), files_per_trigger=1)
+        found = jobs.current_results(spark, out).orderBy("run_id").collect()
+        return found, {trial: sorted(os.listdir(os.path.join(out, f"trial={trial}"))) for trial in (one, two)}
+
+    land(readings_df(spark, [reading(1, i, trial_id=one, T_w1=97.0) for i in range(1, 12)] + [reading(2, i, trial_id=two) for i in range(1, 4)]), tmp_dir, "a")
+    before, files = refresh()
+    assert [(row["run_id"], row["n_records"]) for row in before] == [(1, 9), (2, 3)]
+    # A run loaded late and an unknown trial: the other trial's files stay.
+    land(readings_df(spark, [reading(3, 1, trial_id=two, run_start=T0 - dt.timedelta(days=9)), reading(4, 1, trial_id=-7)]), tmp_dir, "b")
+    after, changed = refresh()
+    assert [(row["run_id"], row["n_records"]) for row in after] == [(1, 9), (2, 3), (3, 1)]
+    assert after[0] == before[0] and changed[one] == files[one] and changed[two] != files[two]
+    # A lost checkpoint replays every batch.
+    replayed, _ = refresh("ck-new")
+    assert replayed == after
