@@ -38,15 +38,16 @@ def interpolate_column(
     A small table (checked, at most ``MAX_EXPRESSION_KNOTS`` distinct x) becomes
     a CASE expression.  A larger one is cut into segments that are equi-joined
     on a coarse bucket of x, so no side is broadcast or crossed; ``key_cols``
-    must then identify the rows of ``df``.
+    must then identify the rows of ``df``.  Either way a repeated x counts once, with its smallest y, and
+    rows without x or y are left out.
     """
     knots_df = table.select(F.col(table_x).cast("double").alias("kx"), F.col(table_y).cast("double").alias("ky"))
+    knots_df = knots_df.filter("kx is not null and ky is not null").groupBy("kx").agg(F.min("ky").alias("ky"))
     # Reads at most MAX_EXPRESSION_KNOTS + 1 rows: a bounded check, not a collect of the table.
     small = knots_df.limit(MAX_EXPRESSION_KNOTS + 1).collect()
     if len(small) <= MAX_EXPRESSION_KNOTS:
-        knots = sorted({r["kx"]: r["ky"] for r in small if r["kx"] is not None and r["ky"] is not None}.items())
+        knots = sorted((r["kx"], r["ky"]) for r in small)
         return df.withColumn(out, F.expr(knots_sql(f"`{x}`", knots)))
-    knots_df = knots_df.groupBy("kx").agg(F.min("ky").alias("ky"))
     if not key_cols:
         raise ValueError("a table of more than %d knots needs key_cols" % MAX_EXPRESSION_KNOTS)
     return _interpolate_by_join(df, x, knots_df, out, key_cols)

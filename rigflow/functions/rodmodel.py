@@ -1,10 +1,14 @@
 """The rod heat-conduction model: a Spark expression and a batched NumPy least-squares fit.
 
-The rod is in water up to ``x_wa`` and in air beyond it.  With ``g = 1e4 q_s / k``,
-``m = sqrt(2 h_a / (k r))`` and ``z = x - x_wa``::
+The rod is in water up to ``x_wa`` and in air beyond it.  With ``g = 1e4 q_s / k`` and
+``n = sqrt(2 h_w / (k r))``, in water::
 
-    x <= x_wa:  T = T_s + g x
-    x >  x_wa:  T = T_amb + (T_s + g x_wa - T_amb) cosh(m z) + g sinh(m z) / m
+    T(x) = T_w + (T_s - T_w) cosh(n x) + g sinh(n x) / n
+
+which is ``T_s + g x`` without a loss to the water.  With ``m = sqrt(2 h_a / (k r))`` and ``z = x - x_wa``
+the air side goes on from the temperature ``T`` and the slope ``T'`` reached at ``x_wa``::
+
+    T(x) = T_amb + (T - T_amb) cosh(m z) + T' sinh(m z) / m
 
 continued analytically through ``h_a = 0`` (cos and sin for ``h_a < 0``).
 
@@ -33,19 +37,31 @@ _GOLDEN_STEPS = 40
 _WIDENINGS = 7
 
 
+def _fin(square: Column, x: Column) -> tuple[Column, Column]:
+    """``cosh(m x)`` and ``sinh(m x) / m`` for ``square`` = m^2 of either sign."""
+    pos, neg = F.sqrt(square), F.sqrt(-square)
+    return (
+        F.when(square > 0, F.cosh(pos * x)).when(square < 0, F.cos(neg * x)).otherwise(F.lit(1.0)),
+        F.when(square > 0, F.sinh(pos * x) / pos).when(square < 0, F.sin(neg * x) / neg).otherwise(x),
+    )
+
+
 def model_column(x: Column, t_s: Column, q_s: Column, h_a: Column, k: Column, model: RodModel = RIG_MODEL) -> Column:
     """Model temperature at position ``x`` as a Spark expression."""
-    lam = F.lit(2.0) * h_a / (k * F.lit(model.r))
-    z = x - F.lit(model.x_wa)
-    g = F.lit(1e4) * q_s / k
-    root_pos = F.sqrt(lam)
-    root_neg = F.sqrt(-lam)
-    cosh_part = F.when(lam > 0, F.cosh(root_pos * z)).when(lam < 0, F.cos(root_neg * z)).otherwise(F.lit(1.0))
-    sinh_part = (
-        F.when(lam > 0, F.sinh(root_pos * z) / root_pos).when(lam < 0, F.sin(root_neg * z) / root_neg).otherwise(z)
-    )
-    air = F.lit(model.t_ambient) + (t_s + g * F.lit(model.x_wa) - F.lit(model.t_ambient)) * cosh_part + g * sinh_part
-    return F.when(x <= F.lit(model.x_wa), t_s + g * x).otherwise(air)
+    g, x_wa = F.lit(1e4) * q_s / k, F.lit(model.x_wa)
+
+    def water(place: Column) -> tuple[Column, Column]:
+        if not model.h_w:
+            return t_s + g * place, g
+        square = F.lit(2.0 * model.h_w / model.r) / k
+        even, odd = _fin(square, place)
+        above = t_s - F.lit(model.t_water)
+        return F.lit(model.t_water) + above * even + g * odd, above * square * odd + g * even
+
+    reached, slope = water(x_wa)
+    even, odd = _fin(F.lit(2.0) * h_a / (k * F.lit(model.r)), x - x_wa)
+    air = F.lit(model.t_ambient) + (reached - F.lit(model.t_ambient)) * even + slope * odd
+    return F.when(x <= x_wa, water(x)[0]).otherwise(air)
 
 
 def _basis(x: np.ndarray, k: np.ndarray, lam: np.ndarray, model: RodModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,10 +85,16 @@ def _basis(x: np.ndarray, k: np.ndarray, lam: np.ndarray, model: RodModel) -> tu
         if small.any():
             ratio = np.where(small, 1.0 + arg2 / 6.0 + arg2 * arg2 / 120.0, ratio)
             cosh_part = np.where(small, 1.0 + arg2 / 2.0 + arg2 * arg2 / 24.0, cosh_part)
+    # The water side, up to x or its end: T = T_s even + g odd + T_w (1 - even), with slope T_s square odd + ...
+    wet = np.minimum(x, model.x_wa)
+    square = 2.0 * model.h_w / (k * model.r)
+    root = np.sqrt(square)
+    even, odd = (np.cosh(root * wet), np.sinh(root * wet) / root) if model.h_w else (np.ones_like(wet), wet)
     cg = 1e4 / k
-    a = np.where(air, cosh_part, 1.0)
-    b = cg * np.where(air, model.x_wa * cosh_part + zz * ratio, x)
-    c = np.where(air, model.t_ambient * (1.0 - cosh_part), 0.0)
+    cosh_air, sinh_air = np.where(air, cosh_part, 1.0), np.where(air, zz * ratio, 0.0)
+    a = even * cosh_air + square * odd * sinh_air
+    b = cg * (odd * cosh_air + even * sinh_air)
+    c = model.t_ambient * (1.0 - cosh_air) + model.t_water * ((1.0 - even) * cosh_air - square * odd * sinh_air)
     return a, b, c
 
 

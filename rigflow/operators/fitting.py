@@ -144,12 +144,16 @@ def fit_summary(summary: DataFrame, geometry: DataFrame, carry: list[str], model
 
 
 def record_fit_inputs(records: DataFrame, geometry: DataFrame, k: float = RIG_MODEL.k_default) -> DataFrame:
-    """One fit input row per record with all five rod readings, equal weights and a fixed ``k``."""
+    """One fit input row per record with all five rod readings, equal weights and a fixed ``k``.
+
+    Each run gets its trial's geometry first, so records meet it by run: a trial with very many records
+    never gathers in one task.
+    """
     complete = F.lit(True)
     for s in ROD_SENSORS:
         complete = complete & F.col(s).isNotNull()
-    wide = (_wide_geometry(geometry))
-    rows = records.filter(complete).join(wide, "trial_id")
+    runs = records.select("run_id", "trial_id").distinct().join(_wide_geometry(geometry), "trial_id").drop("trial_id")
+    rows = records.filter(complete).join(runs, "run_id")
     has_geometry = F.lit(True)
     for i in range(1, N + 1):
         has_geometry = has_geometry & F.col(f"x_{i}").isNotNull()

@@ -63,8 +63,12 @@ def run_tails(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repaired_tails(spark: SparkSession, base_dir: str, scope: list[str] = TRIAL_SCOPE) -> DataFrame:
-    """Run tails with water and pressure repaired by forward fill within ``scope``."""
-    return forward_fill(run_tails(spark, base_dir), scope=scope)
+    """Run tails with water and pressure repaired by forward fill within ``scope``.
+
+    The repair reads the tails twice, for the last valid values and for the rows; they are stored in
+    between, so the logged records are scanned once.
+    """
+    return forward_fill(materialize(run_tails(spark, base_dir), "tails"), scope=scope)
 
 
 def repaired_with_properties(spark: SparkSession, base_dir: str, scope: list[str] = TRIAL_SCOPE) -> DataFrame:
@@ -167,7 +171,7 @@ def results_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repair_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per checked column, how many tail values the forward fill replaced and how many stayed missing."""
-    return report_repairs(run_tails(spark, base_dir))
+    return report_repairs(materialize(run_tails(spark, base_dir), "tails"))
 
 
 # ---- per-record queries -------------------------------------------------------------

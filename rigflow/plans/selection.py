@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from rigflow.operators.aggregate import run_summary
+from rigflow.operators.clean import clean_tail_per_run, tail_per_run
 from rigflow.operators.fitting import (
     fit_per_record as fit_records,
     fit_per_run as fit_runs,
     fit_residuals as residuals,
     fit_rows,
+    fit_summary,
     profile_points,
     record_fit_inputs,
     unpivot_sensors,
 )
 from rigflow.operators.groups import RUN_INCREMENTS_SCHEMA, apply_per_group as apply_groups, run_increments
 from rigflow.operators.ordered import block_offsets
+from rigflow.operators.properties import add_conductivity, add_record_properties
+from rigflow.operators.repair import repair_forward_fill
 from rigflow.operators.steps import first_threshold_crossing as crossing, normalize_step as normalize
 from rigflow.operators.uncertainty import confidence_interval
 from rigflow.operators.dimension import attach_trial_metadata
-from rigflow.plans.rig import clean_records, geometry, repaired_with_properties
-from rigflow.session import read_table
-from rigflow.spec import ROD_SENSORS
+from rigflow.plans.rig import clean_records, geometry, readings, repaired_with_properties
+from rigflow.session import materialize, read_table
+from rigflow.spec import RIG_MODEL, ROD_SENSORS
 
 SLOTS = ["first", "middle", "last"]
 
@@ -118,17 +125,24 @@ def fit_residuals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def predict_profile(spark: SparkSession, base_dir: str, x_max: float = 0.120, step: float = 0.001) -> DataFrame:
-    """Model profile along the rod and measured sensor means for each representative run with a fit."""
-    reps = representative_runs(spark, base_dir).select("trial_id", "slot", "run_id")
-    recs = repaired_with_properties(spark, base_dir)
+    """Model profile along the rod and measured sensor means for each representative run with a fit.
+
+    Only records of flagged trials are read into tails, which name the runs to choose from (a run with clean
+    records has a tail), and only the chosen runs are fitted.
+    """
+    trials = read_table(spark, base_dir, "trials")
+    flagged = trials.filter("plot").select("trial_id")
+    tails = materialize(clean_tail_per_run(readings(spark, base_dir).join(flagged, "trial_id", "left_semi")), "tails")
+    reps = materialize(pick_representatives(tails.select("run_id", "trial_id", "run_start").distinct()), "representatives").select("trial_id", "slot", "run_id")
+    # The repair may carry a value over from any earlier run of the trial, so it comes before the choice.
+    chosen = repair_forward_fill(tails).join(reps.select("run_id"), "run_id", "left_semi")
+    summary = materialize(run_summary(add_record_properties(chosen, read_table(spark, base_dir, "conductivity"))), "summary")
     geo = geometry(spark, base_dir)
-    summary = run_summary(recs)
     fits = fit_runs(summary, geo).filter(F.col("T_s").isNotNull())
-    fitted_reps = reps.join(fits, "run_id").join(summary.select("run_id", "k_fit"), "run_id")
+    fitted_reps = materialize(reps.join(fits, "run_id").join(summary.select("run_id", "k_fit"), "run_id"), "fits")
     model = profile_points(fitted_reps, x_max, step).select(
         "trial_id", "slot", "run_id", F.lit("model").alias("kind"), "x_m", "T", F.lit(None).cast("double").alias("T_err")
     )
-    trials = read_table(spark, base_dir, "trials")
     known = attach_trial_metadata(summary.select("run_id", "trial_id"), trials)
     ci = confidence_interval(known, read_table(spark, base_dir, "rod_sensors"))
     means = summary.select("run_id", *ROD_SENSORS).join(ci, "run_id")
@@ -141,3 +155,24 @@ def predict_profile(spark: SparkSession, base_dir: str, x_max: float = 0.120, st
         .select("trial_id", "slot", "run_id", F.lit("measured").alias("kind"), "x_m", "T", "T_err")
     )
     return model.unionByName(measured)
+
+
+def settings_study(
+    spark: SparkSession, base_dir: str, records: tuple[int, ...] = (5, 9), water_losses: tuple[float, ...] = (0.0, 10.0, 100.0)
+) -> DataFrame:
+    """Every run of a configured trial fitted under other numbers of averaged records and heat losses to the water.
+
+    The longest tails are stored once and cut shorter for each setting.
+    """
+    tails = clean_tail_per_run(readings(spark, base_dir), max(records)).join(read_table(spark, base_dir, "trials").select("trial_id"), "trial_id", "left_semi")
+    tails = materialize(add_conductivity(tails, read_table(spark, base_dir, "conductivity")), "tails")
+    # The fit uses neither water temperature nor pressure, so nothing needs repair.
+    complete = tails.withColumns({name: F.lit(None).cast("double") for name in ("T_w", "T_w_diff")})
+    geo = geometry(spark, base_dir)
+    studies = []
+    for count in records:
+        summary = materialize(run_summary(tail_per_run(complete, count)), "summary")
+        for loss in water_losses:
+            fits = fit_summary(summary, geo, ["run_id"], replace(RIG_MODEL, h_w=loss))
+            studies.append(fits.select("run_id", F.lit(count).alias("records"), F.lit(loss).alias("h_w"), "T_s", "q_s", "h_a"))
+    return reduce(DataFrame.unionAll, studies)

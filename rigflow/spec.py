@@ -148,7 +148,8 @@ class RodModel:
     """Steady one-dimensional fin model of the rod.
 
     The rod is immersed in water up to ``x_wa`` (metres from the boiling
-    surface) and exposed to air at ``t_ambient`` beyond it.  ``q_s`` is in
+    surface), to which it loses heat by the coefficient ``h_w`` at ``t_water``,
+    and exposed to air at ``t_ambient`` beyond it.  ``q_s`` is in
     W/cm^2, so the surface gradient is ``1e4 * q_s / k``.
     """
 
@@ -157,6 +158,7 @@ class RodModel:
     t_ambient: float = 25.0
     k_default: float = 400.0
     h_w: float = 0.0
+    t_water: float = 100.0
 
 
 @dataclass(frozen=True)

@@ -1,12 +1,15 @@
 """Rod-model fits: planted parameters are recovered, failures give nulls, and the optimum beats a dense search."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from rigflow.functions.rodmodel import _basis, _model_values, fit_rod_model, model_column
-from rigflow.operators.fitting import fit_rows
+from rigflow.operators.fitting import fit_per_record, fit_rows
 from rigflow.spec import RIG_MODEL
+from tests.helpers import reading, readings_df
 
 ROD_R = np.array([4.1, 3.625, 3.15, 2.675, 0.95]) * 0.0254
 
@@ -103,3 +106,47 @@ def test_run_fits_minimize_over_raw_observations(spark, sf_small):
             design = np.stack([a, b], axis=1) * np.sqrt(w)[:, None]
             sol, *_ = np.linalg.lstsq(design, (y - c) * np.sqrt(w), rcond=None)
             assert best <= sse(x, y, w, k, sol[0], sol[1], ha) * (1 + 1e-9) + 1e-9
+
+
+def test_water_side_loses_heat_and_the_air_side_goes_on_smoothly():
+    # Values of the closed form, computed by hand for k 390, h_w 100, h_a 20, T_s 105, q_s 20.
+    lossy = replace(RIG_MODEL, h_w=100.0)
+    x = np.array([[0.025, 0.08, lossy.x_wa - 1e-9, lossy.x_wa + 1e-9]])
+    _, _, t = _model_values(x, np.array([390.0]), np.array([105.0]), np.array([20.0]), np.array([20.0]), lossy)
+    assert t[0, :2] == pytest.approx([118.1340, 151.5747], abs=1e-4)
+    assert t[0, 2] == pytest.approx(t[0, 3], abs=1e-5)
+
+
+@pytest.mark.parametrize("h_w", [10.0, 100.0])
+@pytest.mark.parametrize("h_a", [-40.0, 0.0, 25.0])
+def test_planted_parameters_are_recovered_with_a_loss_to_the_water(h_w, h_a):
+    lossy = replace(RIG_MODEL, h_w=h_w)
+    k, planted = np.array([391.0]), [np.array([value]) for value in (103.0, 18.0, h_a)]
+    _, _, t = _model_values(ROD_R[None, :], k, *planted, lossy)
+    fitted = fit_rod_model(ROD_R[None, :], t, np.ones_like(t), k, model=lossy)
+    assert [fitted[name][0] for name in ("T_s", "q_s", "h_a")] == pytest.approx([103.0, 18.0, h_a], abs=1e-5)
+
+
+def test_expression_equals_the_fitted_model(spark):
+    lossy = replace(RIG_MODEL, h_w=100.0)
+    x = [0.0, 0.02, 0.05, 0.1]
+    for h_a in (-40.0, 0.0, 25.0):
+        _, _, expected = _model_values(np.array([x]), np.array([390.0]), np.array([105.0]), np.array([20.0]), np.array([h_a]), lossy)
+        values = [F.lit(value) for value in (105.0, 20.0, h_a, 390.0)]
+        found = spark.createDataFrame([(place,) for place in x], "x double").select(model_column(F.col("x"), *values, lossy)).collect()
+        assert [row[0] for row in found] == pytest.approx(expected[0].tolist(), abs=1e-9)
+
+
+def test_fits_per_record_recover_planted_values(spark):
+    planted = {(run, line): (100.0 + run, 10.0 + line, 5.0 * line) for run in (1, 2) for line in (1, 2, 3)}
+    rows = []
+    for (run, line), values in planted.items():
+        _, _, t = _model_values(ROD_R[None, :], np.array([RIG_MODEL.k_default]), *(np.array([value]) for value in values), RIG_MODEL)
+        rows.append(reading(run, line, trial_id=run, **{f"T_{k + 1}": float(value) for k, value in enumerate(t[0])}))
+    rows.append(reading(1, 4, T_3=None))
+    geometry = spark.createDataFrame([(trial, f"T_{k + 1}", float(x), 2.2) for trial in (1, 2) for k, x in enumerate(ROD_R)], "trial_id long, sensor string, x_m double, sigma double")
+    fitted = fit_per_record(readings_df(spark, rows), geometry)
+    found = {(row["run_id"], row["line_no"]): (row["T_s_fitted"], row["q_s_fitted"], row["h_a_fitted"]) for row in fitted.collect()}
+    assert found.keys() == planted.keys()
+    for key, values in planted.items():
+        assert found[key] == pytest.approx(values, abs=1e-5)
