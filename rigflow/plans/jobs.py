@@ -26,9 +26,9 @@ from rigflow.operators import quality
 from rigflow.operators import reports as report_ops
 from rigflow.operators.repair import repair_report
 from rigflow.plans import rig
-from rigflow.plans.logs import runs_table_from_files, step_response_from_files
+from rigflow.plans.logs import runs_table_from_records, step_response_from_records
 from rigflow.session import build_session, materialize, read_table
-from rigflow.sources.folders import literature_folder, log_folder
+from rigflow.sources.folders import literature_folder, scan_log_folder
 from rigflow.sources.literature import literature_table
 from rigflow.sources.sinks import results_export, write_export, write_metrics_json
 from rigflow.sources.stage_csv import write_stage_csv
@@ -57,13 +57,13 @@ def run_parity(spark: SparkSession, tables: str, out: str) -> None:
 
 
 def run_runs(spark: SparkSession, logs: str, tables: str, out: str) -> None:
-    runs = runs_table_from_files(log_folder(spark, logs), read_table(spark, tables, "trials"))
+    runs = runs_table_from_records(materialize(scan_log_folder(spark, logs), "records"), read_table(spark, tables, "trials"))
     runs.write.mode("overwrite").parquet(os.path.join(out, "runs"))
     write_stage_csv(spark.read.parquet(os.path.join(out, "runs")), os.path.join(out, "runs_csv"), mode="overwrite")
 
 
 def run_steps(spark: SparkSession, logs: str, out: str) -> None:
-    step_response_from_files(log_folder(spark, logs)).write.mode("overwrite").parquet(os.path.join(out, "step_response"))
+    step_response_from_records(materialize(scan_log_folder(spark, logs), "records")).write.mode("overwrite").parquet(os.path.join(out, "step_response"))
 
 
 def run_metrics(spark: SparkSession, tables: str, out: str) -> None:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigflow.operators.clean import conform_schema as conform
-from rigflow.operators.steps import step_record
+from rigflow.operators.clean import conform_schema as conform, tail_per_run
+from rigflow.operators.steps import first_threshold_crossing, normalize_step, step_record
 from rigflow.session import read_table
 from rigflow.sources.logs import RUN_PATH, header_bindings, is_step_log, parse_logs, read_logs, run_keys
 from rigflow.sources.stage_csv import read_stage_csv, write_stage_csv
@@ -29,6 +29,19 @@ def runs_table_from_files(log_files: DataFrame, trials: DataFrame, records: int
     return tails.join(known, "file_path").select(*[c for c, _ in RUNS_TABLE_COLUMNS])
 
 
+def runs_table_from_records(records: DataFrame, trials: DataFrame, last: int = FIT.records) -> DataFrame:
+    """The same table from the records of a scanned landing folder."""
+    known = run_keys(records.select("file_path").distinct()).join(trials.select("trial_id"), "trial_id", "left_semi")
+    tails = tail_per_run(records.filter(F.col("file_path").rlike(RUN_PATH)), last, ["file_path"])
+    return tails.join(known, "file_path").select(*[c for c, _ in RUNS_TABLE_COLUMNS])
+
+
+def step_response_from_records(records: DataFrame) -> DataFrame:
+    """The step-response table from the records of a scanned landing folder."""
+    normalized = normalize_step(records.filter(is_step_log()), key=["file_path"])
+    return first_threshold_crossing(normalized, key=["file_path"], keep_order=False).select(*STEP_COLUMNS)
+
+
 def step_response_from_files(log_files: DataFrame, threshold: float = 0.9, window: int = 10) -> DataFrame:
     """The 90%-rise record of every step-response log (first record, not crossed, when there is none)."""
     read = read_logs(log_files.filter(is_step_log()))

@@ -3,10 +3,11 @@
 import datetime as dt
 import json
 
+from rigflow.sources.folders import scan_log_folder
 from rigflow.sources.literature import digitized_points, literature_table, sidecar_metadata
 from rigflow.sources.logs import parse_logs, run_keys
 from rigflow.sources.stage_csv import read_stage_csv, write_stage_csv
-from rigflow.plans.logs import RUNS_TABLE_COLUMNS, step_response_from_files
+from rigflow.plans.logs import RUNS_TABLE_COLUMNS, runs_table_from_files, runs_table_from_records, step_response_from_files, step_response_from_records
 
 LANDED = dt.datetime(2022, 1, 1)
 
@@ -150,7 +151,7 @@ def test_log_and_literature_folders_read_like_tables(spark, sf_small, tmp_dir):
 
     import pyarrow.parquet as pq
 
-    from rigflow.sources.folders import literature_folder, log_folder
+    from rigflow.sources.folders import literature_folder
 
     logs = pq.read_table(os.path.join(sf_small, "log_files.parquet")).to_pylist()
     for row in logs:
@@ -158,8 +159,9 @@ def test_log_and_literature_folders_read_like_tables(spark, sf_small, tmp_dir):
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "w", encoding="utf-8", newline="") as fh:
             fh.write(row["content"])
-    got = {(r["file_path"], r["content"]) for r in log_folder(spark, os.path.join(tmp_dir, "landing")).collect()}
-    assert got == {(r["file_path"], r["content"]) for r in logs}
+    scanned = scan_log_folder(spark, os.path.join(tmp_dir, "landing")).orderBy("file_path", "line_no").collect()
+    table = spark.read.parquet(os.path.join(sf_small, "log_files.parquet"))
+    assert scanned == parse_logs(table).orderBy("file_path", "line_no").collect() and scanned
 
     papers = pq.read_table(os.path.join(sf_small, "papers.parquet")).to_pylist()
     figures = pq.read_table(os.path.join(sf_small, "figures.parquet")).to_pylist()
@@ -188,3 +190,34 @@ def test_stage_csv_keeps_every_text(spark, tmp_dir):
     write_stage_csv(df, f"{tmp_dir}/texts")
     back = read_stage_csv(spark, f"{tmp_dir}/texts", [("text", "string"), ("id", "bigint")])
     assert {row["id"]: row["text"] for row in back.collect()} == dict(enumerate(texts))
+
+
+def test_a_scanned_folder_equals_the_same_logs_in_a_table_even_if_logs_are_split(spark, tmp_path):
+    start = dt.datetime(2022, 1, 1)
+    headers = ["time,T0cal (C),Note,T5cal (C),Pcal (psi)", "Pcal (psi),T0cal (C),time"]
+    files = []
+    for number, (path, ends) in enumerate([("curves/trial-1/2022-01-01/2022-01-01T00-00-00.csv", "\n"), ("curves/trial-2/2022-01-01/2022-01-01T00-00-01.csv", "\r\n"), ("benchmarks/a b.csv", "\n")]):
+        lines = [headers[number % 2]]
+        for k in range(700):
+            time = (start + dt.timedelta(seconds=k)).strftime("%Y-%m-%d %H:%M:%S.%f") if k % 50 else ""
+            lines.append(f"{time},{min(k, 300)},x,nan,{k}" if number % 2 == 0 else f"{k},{k / 3},{time}")
+        files.append((path, ends.join(lines) + ends * number))
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(files[-1][1].encode())
+    trials = spark.createDataFrame([(1,)], "trial_id long")
+    table = logs_df(spark, files)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        records = scan_log_folder(spark, str(tmp_path))
+        assert records.rdd.getNumPartitions() > 2 * len(files)
+        found = sorted(records.collect(), key=lambda row: (row["file_path"], row["line_no"]))
+        # Lines meet their headers without a shuffle.
+        assert "Exchange hashpartitioning" not in records._jdf.queryExecution().executedPlan().toString()
+        runs, steps = runs_table_from_records(records, trials).collect(), step_response_from_records(records).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    expected = parse_logs(table).orderBy("file_path", "line_no").collect()
+    assert [row.asDict() for row in found] == [row.asDict() for row in expected] and len(found) == 3 * 686
+    assert sorted(runs) == sorted(runs_table_from_files(table, trials).collect()) and len(runs) == 9
+    assert steps == step_response_from_files(table).collect() and steps[0]["crossed"]
