@@ -273,8 +273,11 @@ def fit_block_labeller(pages: list[str], seed: int = 3) -> BlockLabeller:
 
 def sample_pages(pages: DataFrame, html_column: str = "html", count: int = SAMPLE_PAGES, longest: int = LONGEST_SAMPLE) -> list[str]:
     """Pages to learn from: at most `count`, none over `longest` characters, picked by a hash of their text."""
-    fitting = pages.filter(F.length(html_column) <= longest)
-    return [row[0] for row in fitting.orderBy(F.xxhash64(html_column), html_column).select(html_column).limit(count).collect()]
+    fitting = pages.filter(F.length(html_column) <= longest).select(F.xxhash64(html_column).alias("code"), F.col(html_column).alias("html"))
+    # The hashes are picked before any page is fetched: a task sends the Spark driver hashes alone, however many tasks there are.
+    picked = [row[0] for row in fitting.select("code").orderBy("code").limit(count).collect()]
+    found = dict(fitting.filter(F.col("code").isin(picked)).groupBy("code").agg(F.min("html")).collect())
+    return [found[code] for code in picked]
 
 
 def extract_text(pages: DataFrame, labeller: BlockLabeller, id_column: str = "page_id", html_column: str = "html") -> DataFrame:

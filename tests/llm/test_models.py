@@ -85,3 +85,12 @@ def test_pipeline_removes_what_each_stage_is_for(spark, tmp_path):
     assert sum(not label for label in labels) - 2 <= sum(k < len(labels) for k in kept)
     assert 200 not in kept and {201, 203, 204} <= set(kept) and 202 not in kept
     assert kept[204]["n_tokens"] == 0 and kept[203]["n_tokens"] < 12
+
+
+def test_sampled_pages_are_those_with_the_smallest_hashes(spark):
+    pages = [f"<p>{number % 40}</p>" for number in range(60)] + ["x" * 500, None]
+    table = spark.createDataFrame([(page,) for page in pages], "html string").repartition(5)
+    hashes = {row[0]: row[1] for row in table.selectExpr("html", "xxhash64(html)").collect()}
+    expected = sorted((page for page in pages[:60]), key=hashes.get)[:25]
+    assert html_text.sample_pages(table, count=25, longest=100) == expected
+    assert html_text.sample_pages(table.limit(0)) == []
