@@ -142,7 +142,7 @@ def _deal_leaves(groups: int, extended: set[tuple[str, str]], chunk_words: int):
             longest = longer & np.isin(first << 32 | second, [words[0] << 32 | words[1] for words in wide if len(words) == 2 and min(words) > 0])
             mixed = codes[first] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(crc32(leaves.lang.encode()))
             for follower, taken in ((second, longer), (third, longest)):
-                mixed = np.where(taken, (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + codes[follower], mixed)
+                mixed = np.where(taken, (mixed ^ mixed >> np.uint64(29) ^ codes[follower]) * np.uint64(0xBF58476D1CE4E5B9), mixed)
             dealt = (mixed >> np.uint64(33)).astype(np.int64) % groups
             order = np.argsort(dealt, kind="stable")
             places = np.append(np.flatnonzero(np.diff(dealt[order], prepend=-1)), len(order))
