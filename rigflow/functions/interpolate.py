@@ -2,77 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Knot count up to which the table is folded into one CASE expression that
-# stays inside generated code; larger tables are joined instead.
-MAX_EXPRESSION_KNOTS = 256
+#: Knots up to which the segments are broadcast; a larger table is joined as the planner decides.
+BROADCAST_KNOTS = 100_000
 
 
-def knots_sql(x: str, knots: list[tuple[float, float]]) -> str:
-    """SQL text of the straight-line interpolation through sorted ``(x, y)`` knots; null outside them."""
-    if not knots:
-        return "CAST(NULL AS DOUBLE)"
-    if len(knots) == 1:
-        return f"CASE WHEN {x} = {knots[0][0]!r}D THEN {knots[0][1]!r}D END"
-    arms = " ".join(
-        f"WHEN {x} BETWEEN {x0!r}D AND {x1!r}D THEN {y0!r}D + ({x} - {x0!r}D) * {(y1 - y0) / (x1 - x0)!r}D"
-        for (x0, y0), (x1, y1) in zip(knots[:-1], knots[1:])
-    )
-    return f"CASE {arms} END"
+def _segments(knots: DataFrame, low: float, high: float, count: int) -> tuple[DataFrame, Callable[[Column], Column]]:
+    """The straight lines between neighbouring knots, one row per cell that they touch, and the cell of a value.
 
+    A line holds from its knot up to the next one, which belongs to the line after it, so every value
+    lies on one line at most.  The last knot is a line of its own.  There are as many cells as knots.
+    """
+    width = (high - low) / count or 1.0
+
+    def cell(x: Column) -> Column:
+        return F.floor((x - low) / width)
+
+    # The next knot is looked for within a stretch of cells first and then among the first knots of all
+    # stretches; there are about as many stretches as each has cells, so neither window grows like the table.
+    stretch = F.floor(cell(F.col("_x0")) / math.isqrt(count))
+    placed = knots.withColumn("_stretch", stretch)
+    point = F.struct("_x0", "_y0")
+    within = placed.withColumn("_near", F.lead(point).over(Window.partitionBy("_stretch").orderBy("_x0")))
+    firsts = placed.groupBy("_stretch").agg(F.min(point).alias("_first"))
+    later = firsts.select("_stretch", F.lead("_first").over(Window.orderBy("_stretch")).alias("_far"))
+    lines = within.join(later, "_stretch").withColumn("_next", F.coalesce("_near", "_far"))
+    lines = lines.select(
+        "_x0", "_y0", F.col("_next._x0").alias("_x1"),
+        F.coalesce((F.col("_next._y0") - F.col("_y0")) / (F.col("_next._x0") - F.col("_x0")), F.lit(0.0)).alias("_slope"),
+    )
+    return lines.withColumn("_cell", F.explode(F.sequence(cell(F.col("_x0")), cell(F.coalesce("_x1", "_x0"))))), cell
 
 
-def interpolate_column(
-    df: DataFrame,
-    x: str,
-    table: DataFrame,
-    table_x: str,
-    table_y: str,
-    out: str,
-    key_cols: list[str] | None = None,
-) -> DataFrame:
-    """Add ``out`` = the table's ``table_y`` interpolated at ``df[x]``.
+def interpolate_column(df: DataFrame, x: str, table: DataFrame, table_x: str, table_y: str, out: str) -> DataFrame:
+    """Add ``out`` = the table's ``table_y`` interpolated at ``df[x]``; null outside the table.
 
-    A small table (checked, at most ``MAX_EXPRESSION_KNOTS`` distinct x) becomes
-    a CASE expression.  A larger one is cut into segments that are equi-joined
-    on a coarse bucket of x, so no side is broadcast or crossed; ``key_cols``
-    must then identify the rows of ``df``.  Either way a repeated x counts once, with its smallest y, and
-    rows without x or y are left out.
+    The table may have any size: values meet the line they lie on in an equi-join on cells of x.
+    A repeated table x counts once, with its smallest y.  Table rows without a finite x or without y are left out.
     """
-    knots_df = table.select(F.col(table_x).cast("double").alias("kx"), F.col(table_y).cast("double").alias("ky"))
-    knots_df = knots_df.filter("kx is not null and ky is not null").groupBy("kx").agg(F.min("ky").alias("ky"))
-    # Reads at most MAX_EXPRESSION_KNOTS + 1 rows: a bounded check, not a collect of the table.
-    small = knots_df.limit(MAX_EXPRESSION_KNOTS + 1).collect()
-    if len(small) <= MAX_EXPRESSION_KNOTS:
-        knots = sorted((r["kx"], r["ky"]) for r in small)
-        return df.withColumn(out, F.expr(knots_sql(f"`{x}`", knots)))
-    if not key_cols:
-        raise ValueError("a table of more than %d knots needs key_cols" % MAX_EXPRESSION_KNOTS)
-    return _interpolate_by_join(df, x, knots_df, out, key_cols)
-
-
-def _interpolate_by_join(df: DataFrame, x: str, knots: DataFrame, out: str, key_cols: list[str]) -> DataFrame:
-    # Successor knots come from one ordered pass over the property table,
-    # which is small next to the records it is applied to.
-    w = Window.orderBy("kx")
-    segments = (
-        knots.filter(F.col("kx").isNotNull() & F.col("ky").isNotNull())
-        .withColumn("kx1", F.lead("kx").over(w))
-        .withColumn("ky1", F.lead("ky").over(w))
-        .filter(F.col("kx1").isNotNull())
-    )
-    width = F.lit(1.0)
-    segments = segments.withColumn(
-        "bucket", F.explode(F.sequence(F.floor(F.col("kx") / width), F.floor(F.col("kx1") / width)))
-    )
-    keyed = df.withColumn("bucket", F.floor(F.col(x) / width))
-    matched = (
-        keyed.select(*key_cols, "bucket", F.col(x).alias("__x"))
-        .join(segments, "bucket")
-        .filter((F.col("__x") >= F.col("kx")) & (F.col("__x") <= F.col("kx1")))
-        .groupBy(*key_cols)
-        .agg(F.min_by(F.col("ky") + (F.col("__x") - F.col("kx")) * (F.col("ky1") - F.col("ky")) / (F.col("kx1") - F.col("kx")), F.col("kx")).alias(out))
-    )
-    return keyed.join(matched, key_cols, "left").drop("bucket")
+    knots = table.select(F.col(table_x).cast("double").alias("_x0"), F.col(table_y).cast("double").alias("_y0"))
+    knots = knots.filter("_y0 is not null and abs(_x0) < double('infinity')").groupBy("_x0").agg(F.min("_y0").alias("_y0"))
+    extent = knots.agg(F.min("_x0").alias("low"), F.max("_x0").alias("high"), F.count("*").alias("count")).first()
+    if not extent["count"]:
+        return df.withColumn(out, F.lit(None).cast("double"))
+    lines, cell = _segments(knots, *extent)
+    if extent["count"] <= BROADCAST_KNOTS:
+        lines = F.broadcast(lines)
+    value = F.col(f"`{x}`").cast("double")
+    on_line = (cell(value) == F.col("_cell")) & (value >= F.col("_x0")) & ((value < F.col("_x1")) | (value == F.col("_x0")))
+    found = F.col("_y0") + (value - F.col("_x0")) * F.col("_slope")
+    return df.join(lines, on_line, "left").withColumn(out, found).drop(*lines.columns)

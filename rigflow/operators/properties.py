@@ -26,12 +26,7 @@ def add_blended_water_temperature(records: DataFrame) -> DataFrame:
     return records.withColumns({"T_w": t_w, "T_w_diff": t_w_diff})
 
 
-def add_conductivity(
-    records: DataFrame,
-    conductivity: DataFrame,
-    material: str = "copper",
-    key_cols: list[str] = ["run_id", "line_no"],
-) -> DataFrame:
+def add_conductivity(records: DataFrame, conductivity: DataFrame, material: str = "copper") -> DataFrame:
     """Conductivity ``k`` of the rod at its mean temperature ``T_K`` = (T_1 + T_5)/2 in kelvin.
 
     Interpolated linearly in the material's table; null outside the table or
@@ -39,7 +34,7 @@ def add_conductivity(
     """
     table = conductivity.filter(F.col("material") == F.lit(material))
     with_t = records.withColumn("T_K", (F.col("T_1") + F.col("T_5")) / F.lit(2.0) + F.lit(KELVIN_OFFSET))
-    return interpolate_column(with_t, "T_K", table, "temp_k", "k", "k", key_cols=key_cols)
+    return interpolate_column(with_t, "T_K", table, "temp_k", "k", "k")
 
 
 def add_record_properties(records: DataFrame, conductivity: DataFrame) -> DataFrame:

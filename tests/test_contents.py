@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 
+import numpy as np
 import pytest
 
 from rigflow.functions.interpolate import interpolate_column
@@ -93,11 +95,23 @@ def test_profiles_and_studies_agree_with_the_fits_of_all_runs(spark, sf_small):
             assert row["T_s"] == pytest.approx(fits[row["run_id"]]["T_s"], rel=1e-6)
 
 
-def test_repeated_knots_count_once_in_small_and_large_tables(spark, monkeypatch):
-    knots = spark.createDataFrame([(2.0, 9.0), (2.0, 4.0), (0.0, 0.0), (3.0, 5.0), (None, 1.0), (1.0, None)], "x double, y double")
-    values = spark.createDataFrame([(k, k / 2) for k in range(-1, 8)], "id long, v double")
-    expected = [None, 0.0, 1.0, 2.0, 3.0, 4.0, 4.5, 5.0, None]
-    for most in (256, 1):
-        monkeypatch.setattr("rigflow.functions.interpolate.MAX_EXPRESSION_KNOTS", most)
-        found = interpolate_column(values, "v", knots, "x", "y", "k", key_cols=["id"]).orderBy("id").collect()
-        assert [row["k"] for row in found] == expected
+def test_repeated_knots_count_once(spark):
+    knots = spark.createDataFrame([(2.0, 9.0), (2.0, 4.0), (0.0, 0.0), (3.0, 5.0), (None, 1.0), (1.0, None), (math.inf, 7.0)], "x double, y double")
+    values = spark.createDataFrame([*((k, k / 2) for k in range(-1, 8)), (8, None), (9, math.nan)], "id long, v double")
+    found = interpolate_column(values, "v", knots, "x", "y", "k").orderBy("id").collect()
+    assert [row["k"] for row in found] == [None, 0.0, 1.0, 2.0, 3.0, 4.0, 4.5, 5.0, None, None, None]
+    assert interpolate_column(values, "v", knots.limit(0), "x", "y", "k").filter("k is null").count() == 11
+
+
+@pytest.mark.parametrize("broadcast", [0, 100_000])
+def test_uneven_tables_of_any_size_are_interpolated(spark, monkeypatch, broadcast):
+    monkeypatch.setattr("rigflow.functions.interpolate.BROADCAST_KNOTS", broadcast)
+    for count in (1, 2, 3, 700):
+        x = np.cumsum(np.random.default_rng(count).pareto(0.8, count)) - 5
+        y = np.sin(np.arange(count))
+        knots = spark.createDataFrame(list(zip(x.tolist(), y.tolist())), "x double, y double")
+        values = np.concatenate([x, (x[1:] + x[:-1]) / 2, x[:1] - 1, x[-1:] + 1])
+        found = interpolate_column(spark.createDataFrame(enumerate(values.tolist()), "id long, v double"), "v", knots, "x", "y", "k")
+        result = [row["k"] for row in found.orderBy("id").collect()]
+        assert result[-2:] == [None, None]
+        assert result[:-2] == pytest.approx(np.interp(values[:-2], x, y).tolist(), abs=1e-9)
