@@ -1,10 +1,10 @@
 """Find personal data in texts: known forms by pattern, other numbers by weak supervision.
 
 Nobody has labelled which of the other numbers are personal.  Several labelers, each right only some
-of the time, vote on every number: its shape, a gazetteer of names before it, and telling words before
-it.  Expectation-maximisation estimates from their agreement how reliable each labeler is.  The chances
-it gives then train the final classifier, a logistic regression on the form of the span alone, which
-also decides where no labeler has an opinion.  Numbers that stand side by side are cut apart first; a part
+of the time, vote on every number: its shape, a gazetteer of names before it, telling words near it, and
+the last telling word before it ("phone: ", "order no. ").  Expectation-maximisation estimates from their
+agreement how reliable each labeler is.  The chances it gives then train the final classifier, a logistic
+regression on the form and the context of the span, which also decides where no labeler has an opinion.  Numbers that stand side by side are cut apart first; a part
 that is a whole card or phone number by itself counts as personal for certain.  Votes and forms are counted by Spark; the estimates run
 over these counts, whose number is fixed by the number of labelers and features.
 """
@@ -12,6 +12,7 @@ over these counts, whose number is fixed by the number of labelers and features.
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -40,9 +41,19 @@ RUN = rf"(?=({_CARD}(?![0-9]))?)(?=({_CARD}[\x20-]*+[0-9]{{1,3}}(?![0-9]))?)(?=(
 NAMES = ["anna", "david", "elena", "hans", "james", "john", "jose", "juan", "laura", "maria", "marie", "michael", "paul", "peter", "pierre", "sofia", "thomas", "mr", "mrs", "ms", "dr", "herr", "frau", "señor", "señora", "madame", "monsieur"]
 #: Words before a number that say it belongs to a person, and words that say it counts or names a thing.
 PERSONAL_WORDS = ["account", "birth", "born", "call", "cell", "contact", "fax", "iban", "id", "mobile", "passport", "phone", "ssn", "tel", "telefon", "teléfono", "téléphone"]
-OTHER_WORDS = ["isbn", "issn", "order", "page", "part", "price", "revision", "serial", "total", "version", "volume"]
+OTHER_WORDS = ["invoice", "isbn", "issn", "item", "order", "page", "part", "price", "revision", "serial", "total", "version", "volume"]
+#: The end of such a word, and what may stand between it and the number that it names.
+END = r"[^\\p{L}]"
+LINK = r"[^\\p{L}0-9]+((number|nummer|no|nr|is|of|at|me|us|my)[^\\p{L}0-9]+){0,2}$"
 
-#: Votes: 0 none, 1 personal, 2 not personal.  Features of the form, for the final classifier.
+
+def _word(words: list[str]) -> str:
+    """A pattern, written for an SQL string, for any of some words from its first letter on."""
+    escaped = (re.escape(word).replace("\\", r"\\").replace("'", r"\'") for word in words)
+    return r"(^|[^\\p{L}])(" + ("|".join(escaped) or "(?!)") + ")"
+
+
+#: Votes: 0 none, 1 personal, 2 not personal.  Features of the form.
 _SHAPES = {
     "known_form": "value RLIKE '^[+]' AND length(regexp_replace(value, '[^0-9]', '')) BETWEEN 8 AND 15 OR value RLIKE '^[0-9 -]+$' AND length(regexp_replace(value, '[^0-9]', '')) BETWEEN 16 AND 19 AND luhn_check(regexp_replace(value, '[^0-9]', ''))",
     "id_shape": "value RLIKE '^[0-9]{3}-[0-9]{2}-[0-9]{4}$'",
@@ -55,8 +66,13 @@ _SHAPES = {
 _LABELERS = {
     "shape": "CASE WHEN id_shape THEN 1 WHEN date_shape THEN 2 ELSE 0 END",
     "length": "CASE WHEN phone_length AND grouped THEN 1 WHEN long AND plain THEN 2 ELSE 0 END",
-    "names": f"CASE WHEN lower(before) RLIKE '(^|[^\\\\p{{L}}])({'|'.join(NAMES)})[^\\\\p{{L}}]' THEN 1 ELSE 0 END",
-    "context": f"CASE WHEN lower(before) RLIKE '(^|[^\\\\p{{L}}])({'|'.join(PERSONAL_WORDS)})[^\\\\p{{L}}]' THEN 1 WHEN lower(before) RLIKE '(^|[^\\\\p{{L}}])({'|'.join(OTHER_WORDS)})[^\\\\p{{L}}]' THEN 2 ELSE 0 END",
+    "names": "CASE WHEN lower(before) RLIKE '{names}' THEN 1 ELSE 0 END",
+    "context": f"CASE WHEN lower(before) RLIKE '{_word(PERSONAL_WORDS)}{END}' THEN 1 WHEN lower(before) RLIKE '{_word(OTHER_WORDS)}{END}' THEN 2 ELSE 0 END",
+    "told": f"CASE WHEN lower(before) RLIKE '{_word(PERSONAL_WORDS)}{LINK}' THEN 1 WHEN lower(before) RLIKE '{_word(OTHER_WORDS)}{LINK}' THEN 2 ELSE 0 END",
+}
+#: What the final classifier sees: the form, and what the words before a number say.
+_FEATURES = {name: name for name in _SHAPES} | {
+    "named": "vote_names = 1", "near_personal": "vote_context = 1", "near_other": "vote_context = 2", "told_personal": "vote_told = 1", "told_other": "vote_told = 2",
 }
 #: Share of personal numbers assumed at the start, and the chance from which a number is reported.
 PRIOR = 0.1
@@ -96,7 +112,7 @@ def fit_span_classifier(rows: list[tuple[tuple[bool, ...], float, float]]) -> li
     Newton steps run until nothing improves.  The penalty is the same for any number of spans, so a form
     keeps the chance that the labelers give it, however rare it is among the others.
     """
-    factors = np.zeros(len(_SHAPES) + 1)
+    factors = np.zeros(len(_FEATURES) + 1)
     if not rows:
         return factors.tolist()
     inputs = np.array([(1, *features) for features, _, _ in rows], dtype=float)
@@ -174,11 +190,11 @@ def _complete_numbers(span: Column) -> Column:
     return F.aggregate(F.zip_with(runs, sizes, lambda run, size: F.struct(F.length(run).alias("length"), size.alias("size"))), start, add, lambda done: done["places"])
 
 
-def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", names: list[str] = NAMES) -> DataFrame:
     """Personal data in every text: `base`, spans of the known forms, and `added`, other personal numbers.
 
     A span has kind (a key of PATTERNS, or `number`), start, end (characters, end exclusive), value and
-    the text before it.  A null or empty text has none.
+    the text before it.  A null or empty text has none.  `names` is the gazetteer, in lower case.
     """
     text = F.col(text_column)
     base = F.filter(F.concat(*(find_spans(text, kind, pattern) for kind, pattern in PATTERNS.items())), _valid)
@@ -192,9 +208,10 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
     parts = F.concat(F.transform(whole, lambda place: _part(F.col("span"), place)), _outside(F.col("span"), F.col("places")))
     numbers = placed.select("row", F.explode(parts).alias("span")).select("row", "span", "span.value", "span.before")
     formed = numbers.withColumns({name: F.expr(rule) for name, rule in _SHAPES.items()})
-    voted = formed.withColumns({f"vote_{name}": F.expr(rule) for name, rule in _LABELERS.items()})
-    votes, shapes = [f"vote_{name}" for name in _LABELERS], list(_SHAPES)
-    counted = [row.asDict() for row in voted.groupBy(*votes, *shapes).count().collect()]
+    voted = formed.withColumns({f"vote_{name}": F.expr(rule.replace("{names}", _word(names) + END)) for name, rule in _LABELERS.items()})
+    voted = voted.withColumns({name: F.expr(rule) for name, rule in _FEATURES.items()})
+    votes, features = [f"vote_{name}" for name in _LABELERS], list(_FEATURES)
+    counted = [row.asDict() for row in voted.groupBy(*votes, *features).count().collect()]
     by_votes: dict[tuple[int, ...], int] = {}
     for row in counted:
         if not row["known_form"]:
@@ -202,7 +219,7 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
             by_votes[key] = by_votes.get(key, 0) + row["count"]
     chance = estimate_reliabilities(by_votes)
     personal = lambda row: 1.0 if row["known_form"] else chance[tuple(row[name] for name in votes)]
-    bias, *weights = fit_span_classifier([(tuple(row[name] for name in shapes), row["count"], row["count"] * personal(row)) for row in counted])
-    score = sum((F.lit(weight) * F.col(name).cast("int") for name, weight in zip(shapes, weights)), F.lit(bias))
-    added = formed.filter(1 / (1 + F.exp(-score)) >= REPORT_FROM).groupBy("row").agg(F.collect_list("span").alias("added"))
+    bias, *weights = fit_span_classifier([(tuple(row[name] for name in features), row["count"], row["count"] * personal(row)) for row in counted])
+    score = sum((F.lit(weight) * F.col(name).cast("int") for name, weight in zip(features, weights)), F.lit(bias))
+    added = voted.filter(1 / (1 + F.exp(-score)) >= REPORT_FROM).groupBy("row").agg(F.collect_list("span").alias("added"))
     return found.join(added, "row", "left").select(id_column, "base", F.coalesce("added", F.slice("base", 1, 0)).alias("added"))
