@@ -63,9 +63,10 @@ def _sigmoid(value):
     return 1 / (1 + np.exp(-np.clip(value, -40, 40)))
 
 
-def fit_quality_model(texts: list[str], labels: list[int]) -> QualityModel:
+def fit_quality_model(texts: list[str], labels: list[int], good_share: float | None = None) -> QualityModel:
     """Fit on labelled texts, holding every fifth one back to calibrate the probabilities.
 
+    `good_share` is the share of good texts where the model will be used; without it, that of the given texts.
     A feature's value is its share of its family in the text.  Without texts of both classes the
     model gives every text the one class seen (good quality if none was).
     """
@@ -101,12 +102,19 @@ def fit_quality_model(texts: list[str], labels: list[int]) -> QualityModel:
     model.slope, model.offset = _calibrate(
         np.array([model.raw_score(text) for text, use in zip(texts, check) if use]),
         np.array([label for label, use in zip(labels, check) if use]),
+        good_share,
     )
     return model
 
 
-def _calibrate(score: np.ndarray, label: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve from scores to label frequencies (Newton steps, smoothed targets)."""
+def _calibrate(score: np.ndarray, label: np.ndarray, good_share: float | None) -> tuple[float, float]:
+    """Slope and offset of the logistic curve from scores to label frequencies (Newton steps, smoothed targets).
+
+    Each class weighs as much as its share among the texts that the model will rate.
+    """
+    share = label.mean()
+    wanted = share if good_share is None else min(max(good_share, 1e-6), 1 - 1e-6)
+    weight = np.where(label == 1, wanted / share, (1 - wanted) / (1 - share))
     good, bad = label.sum(), len(label) - label.sum()
     target = np.where(label == 1, (good + 1) / (good + 2), 1 / (bad + 2))
     spread = score.std() or 1.0
@@ -114,8 +122,8 @@ def _calibrate(score: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     factors = np.zeros(2)
     for _ in range(50):
         chance = _sigmoid(inputs @ factors)
-        curvature = inputs.T @ (inputs * (chance * (1 - chance))[:, None]) + 1e-3 * np.eye(2)
-        factors -= np.linalg.solve(curvature, inputs.T @ (chance - target) + 1e-3 * factors)
+        curvature = inputs.T @ (inputs * (weight * chance * (1 - chance))[:, None]) + 1e-3 * np.eye(2)
+        factors -= np.linalg.solve(curvature, inputs.T @ (weight * (chance - target)) + 1e-3 * factors)
     slope = factors[0] / spread
     return float(slope), float(factors[1] - slope * score.mean())
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigflow.llm import byte_bpe, collocations, decontamination, html_text, jaccard_join, licenses, pii, quality, repeats, secrets, toxicity, vector_search
-from rigflow.llm.samples import labelled_texts
+from rigflow.llm.samples import label_share, labelled_texts
 from rigflow.llm.spans import join_spans
 
 #: One document in this many is held out of classifier training, by the checksum of its id.
@@ -24,8 +24,8 @@ def held_out() -> Column:
 
 def rate_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents are fit for training: counted rules, then a classifier fitted on the quality labels."""
-    documents = read_table(spark, tables, "documents")
-    model = quality.fit_quality_model(*labelled_texts(documents, read_table(spark, tables, "labels"), "quality"))
+    documents, labels = read_table(spark, tables, "documents"), read_table(spark, tables, "labels")
+    model = quality.fit_quality_model(*labelled_texts(documents, labels, "quality"), label_share(labels, "quality"))
     return quality.apply_quality_rules(documents, model)
 
 

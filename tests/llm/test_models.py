@@ -9,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from rigflow.llm import html_text, quality, toxicity
-from rigflow.llm.samples import labelled_texts
+from rigflow.llm.samples import label_share, labelled_texts
 
 SYLLABLES = "er th an on re he in ed nd ha at en es of or nt ea ti to it st io le is ou ar as de rt ve".split()
 CALM = ["".join(random.Random(k).choices(SYLLABLES, k=random.Random(-k).randint(1, 4))) for k in range(2000)]
@@ -44,6 +44,27 @@ def test_quality_tells_junk_from_prose():
     assert all(model.probability(text) < 0.5 for text in junk[100:])
 
 
+def test_quality_is_calibrated_to_the_share_of_good_texts():
+    texts, labels = _texts(7, 400, ["good", "fine", "sound"])
+    # Half of the labels say nothing about the text, so chances stay away from 0 and 1.
+    noisy = [label if random.Random(number).random() < 0.6 else number // 2 % 2 for number, label in enumerate(labels)]
+    for share in (0.2, 0.8):
+        model = quality.fit_quality_model(texts, noisy, share)
+        chances = [model.probability(text) for text in texts]
+        ones = [chance for chance, label in zip(chances, noisy) if label]
+        zeros = [chance for chance, label in zip(chances, noisy) if not label]
+        mean = share * sum(ones) / len(ones) + (1 - share) * sum(zeros) / len(zeros)
+        assert mean == pytest.approx(share, abs=0.1)
+
+
+def test_long_texts_do_not_crowd_out_a_class(spark):
+    documents = spark.createDataFrame([(k, "x" * (500 if k % 10 else 5)) for k in range(200)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k // 10 % 2) for k in range(200)] + [(500, None)], "doc_id long, toxic int")
+    texts, found = labelled_texts(documents, labels, "toxic", rows_per_class=8, longest=100)
+    assert texts == ["xxxxx"] * 16 and sum(found) == 8
+    assert label_share(labels, "toxic") == 0.5 and label_share(labels.limit(0), "toxic") is None
+
+
 def test_samples_are_bounded_and_leave_out_unlabelled_rows(spark):
     documents = spark.createDataFrame([(k, "x" * k if k else None, 1) for k in range(20)], "doc_id long, text string, toxic int")
     labels = spark.createDataFrame([(k, k % 3 if k % 3 < 2 else None) for k in range(25)], "doc_id long, toxic int")
