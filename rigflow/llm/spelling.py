@@ -61,7 +61,8 @@ def find_near_words(words: DataFrame) -> DataFrame:
     size = F.length("word")
     chunks = words.select("word", "n", F.inline(_keys(size, 0)))
     grams = words.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.inline(F.concat(_keys(size, 0), _keys(size - 1, 1))))
-    pairs = chunks.alias("a").join(grams.alias("b"), ["size", "quarter", "before", "after"])
+    # The planner takes the rows for as few and small as the stored words are, and would send them all to every executor.
+    pairs = chunks.alias("a").join(grams.alias("b").hint("merge"), ["size", "quarter", "before", "after"])
     # The quarter that holds the first difference finds the pair; others may agree too where letters repeat.
     first = (F.col("quarter") == _QUARTERS - 1) | (F.col("a.until") != F.col("b.until"))
     ordered = (F.length("other") > F.length("word")) | (F.col("word") < F.col("other"))
@@ -81,13 +82,13 @@ def group_variants(words: DataFrame, ratio: int = FORM_RATIO) -> DataFrame:
     best = both.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("less"), "other")).alias("best"))
     is_form = -F.col("best.less") >= ratio * F.col("n")
     near = materialize(
-        words.join(best, "word", "left").select(
+        words.join(best.hint("merge"), "word", "left").select(
             "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
             F.when(is_form, F.col("best.other")).alias("form"), F.when(is_form, -F.col("best.less")).alias("form_n"),
         ),
         "near-words",
     )
-    return near.join(_follow(near.filter("form is not null").select("word", F.col("form").alias("root"))), "word", "left").select(
+    return near.join(_follow(near.filter("form is not null").select("word", F.col("form").alias("root"))).hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
 
@@ -96,7 +97,7 @@ def _follow(steps: DataFrame) -> DataFrame:
     """Each `word` with the last `root` reached.  Every pass doubles the steps taken; frequencies rise with each, so none lead back."""
     while True:
         onward = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        joined = materialize(steps.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
+        joined = materialize(steps.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         steps = joined.select("word", "root")
         if joined.filter("moved").isEmpty():
             return steps

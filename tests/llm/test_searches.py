@@ -49,6 +49,13 @@ def test_variants_equal_a_comparison_of_all_pairs(spark):
     assert spelling.group_variants(table.limit(0)).count() == 0
 
 
+def test_parts_of_words_are_not_sent_to_every_executor(spark, tmp_path):
+    spark.createDataFrame([("colour", 90), ("color", 9)], "word string, n long").write.parquet(f"{tmp_path}/words")
+    near = spelling.find_near_words(spark.read.parquet(f"{tmp_path}/words"))
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(row) for row in near.collect()] == [("color", 9, "colour", 90)]
+
+
 def test_words_are_runs_of_latin_letters(spark):
     texts = [(None,), ("",), ("12 Éclairs éclairs;ÉCLAIRS éclairs2 short",), ("x" * 50_000 + " Éclairs",)]
     found = spelling.count_words(spark.createDataFrame(texts, "text string"), fewest=2).collect()
