@@ -24,14 +24,15 @@ def _segments(knots: DataFrame, low: float, high: float, count: int) -> tuple[Da
         return F.floor((x - low) / width)
 
     # The next knot is looked for within a stretch of cells first and then among the first knots of all
-    # stretches; there are about as many stretches as each has cells, so neither window grows like the table.
+    # stretches.  There are about as many stretches as each has cells, so neither list grows like the table.
     stretch = F.floor(cell(F.col("_x0")) / math.isqrt(count))
     placed = knots.withColumn("_stretch", stretch)
     point = F.struct("_x0", "_y0")
     within = placed.withColumn("_near", F.lead(point).over(Window.partitionBy("_stretch").orderBy("_x0")))
-    firsts = placed.groupBy("_stretch").agg(F.min(point).alias("_first"))
-    later = firsts.select("_stretch", F.lead("_first").over(Window.orderBy("_stretch")).alias("_far"))
-    lines = within.join(later, "_stretch").withColumn("_next", F.coalesce("_near", "_far"))
+    firsts = sorted(placed.groupBy("_stretch").agg(F.min(point).alias("_first")).collect())
+    far = [(one["_stretch"], next_ and next_["_first"]) for one, next_ in zip(firsts, [*firsts[1:], None])]
+    later = knots.sparkSession.createDataFrame(far, "_stretch long, _far struct<_x0: double, _y0: double>")
+    lines = within.join(F.broadcast(later), "_stretch").withColumn("_next", F.coalesce("_near", "_far"))
     lines = lines.select(
         "_x0", "_y0", F.col("_next._x0").alias("_x1"),
         F.coalesce((F.col("_next._y0") - F.col("_y0")) / (F.col("_next._x0") - F.col("_x0")), F.lit(0.0)).alias("_slope"),
