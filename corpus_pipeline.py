@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigflow.llm import byte_bpe, decontamination, jaccard_join, secrets, toxicity
+from rigflow.llm.members import drop_members
 from rigflow.llm.queries import read_table
 from rigflow.llm.samples import labelled_texts
 from rigflow.session import materialize
@@ -24,13 +25,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near copies."""
     copies = jaccard_join.jaccard_join(docs).filter("component_id <> doc_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return drop_members(docs, "doc_id", materialize(copies.select("doc_id"), "copies"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no passage of a benchmark item."""
     found = decontamination.find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.filter(F.size("spans") > 0).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return drop_members(docs, "doc_id", materialize(found.filter(F.size("spans") > 0).select("doc_id"), "contaminated"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
